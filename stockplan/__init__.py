@@ -4,4 +4,20 @@ Every operator is a function from DataFrame to DataFrame, or from Column to Colu
 so Catalyst can push filters into scans, prune columns and pick join strategies.
 """
 
+import sys
+
 __version__ = "0.1.0"
+
+
+def _ship_code_by_value() -> None:
+    """Send this package's functions to Python workers by value, so executors need no
+    installed copy of it for ``mapInPandas`` and ``applyInPandas`` steps."""
+    try:
+        from pyspark import cloudpickle
+
+        cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    except (ImportError, AttributeError, ValueError):
+        pass
+
+
+_ship_code_by_value()

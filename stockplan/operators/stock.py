@@ -128,3 +128,51 @@ def stock_position(summary: DataFrame, domestic: DataFrame) -> DataFrame:
         F.col("storage").alias("storage_to_send"),
         "domestic_sum",
     )
+
+
+# Stock workbook headers, as typed in the daily report, and the columns they become.
+STOCK_HEADERS = (
+    ("SKUNo.", "ssku"),
+    ("P_SKU", "p_sku"),
+    ("仓库", "sto_name"),
+    ("已备未发", "stockup"),
+    ("海外库存", "oversea_storage"),
+    ("SZ仓库存数量(除去已经备货)", "sz_storage"),
+    ("工厂已下单的量", "in_factory"),
+    ("暂收仓待检/不良", "qc"),
+    ("周期", "period"),
+    ("是否续卖", "resell"),
+    ("等级", "grade"),
+)
+QUANTITIES = ("stockup", "oversea_storage", "sz_storage", "in_factory", "qc")
+STOCK_TABLE_COLUMNS = (
+    "path", "sheet", "row_idx", "ssku", "p_sku", "sto_name", *QUANTITIES, "period", "resell", "grade",
+    "storage_to_send", "storage_sum",
+)
+
+
+def load_stock_workbook(rows: DataFrame, path: str = "path", marker: str = SUBTOTAL_MARKER) -> DataFrame:
+    """Clean typed stock lines from decoded workbook rows.
+
+    Only the sheets between the first (notes) and the last (totals) are read. The second
+    physical row is the header, found by exact name after removing newlines; rows below
+    it are data. Empty rows and subtotal rows go. Quantity cells that read as a number
+    are truncated toward zero, others are null; SKU cells written as ``7030042.0`` lose the
+    ``.0``; other text stays as stored.
+    """
+    from stockplan.functions import key_string
+    from stockplan.sources.workbooks import all_null, promote_header
+
+    sheets = rows.where((F.col("sheet_idx") > 0) & (F.col("sheet_idx") < F.col("sheet_count") - 1))
+    if path != "path":
+        sheets = sheets.withColumnRenamed(path, "path")
+    named = promote_header(sheets, STOCK_HEADERS, header_row=1, keys=("path", "sheet_idx"))
+    kept = drop_subtotals(named.where(~all_null(F.col("cells"))), "sto_name", marker)
+    typed = kept.withColumns(
+        {
+            **{q: F.col(q).try_cast("double").try_cast("long") for q in QUANTITIES},
+            "ssku": key_string(F.col("ssku")),
+            "p_sku": key_string(F.col("p_sku")),
+        }
+    )
+    return with_stock_measures(typed).select(*STOCK_TABLE_COLUMNS)
