@@ -177,10 +177,11 @@ WITH {TRAINING_CTE},
 train AS (SELECT * FROM training WHERE split = 'train'),
 pairs AS (
   {' UNION ALL '.join(
-      f"SELECT '{a}' AS a, '{b}' AS b, {i} AS a_pos, {j} AS b_pos, (SELECT {_corr_sql(a, b)} FROM train) AS r, "
-      f"(SELECT {_corr_sql(a, 'sales')} FROM train) AS by_sales"
-      for i, a, j, b in _PAIRS)})
-SELECT a, b, r FROM pairs ORDER BY by_sales DESC NULLS LAST, b_pos, a_pos
+      f"SELECT '{a}' AS a, '{b}' AS b, {i} AS a_pos, {j} AS b_pos, (SELECT {_corr_sql(a, b)} FROM train) AS r"
+      for i, a, j, b in _PAIRS)}),
+by_target AS (SELECT a, r AS by_sales FROM pairs WHERE b = 'sales')
+SELECT p.a, p.b, p.r FROM pairs p JOIN by_target USING (a)
+ORDER BY by_sales DESC NULLS LAST, b_pos, a_pos
 """
 
 FORECAST_RMSPE_SQL = """
