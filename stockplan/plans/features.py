@@ -244,3 +244,11 @@ SELECT record_id,
        error
 FROM checked
 """
+
+
+def sales_regressor(spark: SparkSession, folder: str) -> DataFrame:
+    """Boosted-tree regressor of units ordered, fitted on the train split of the listing days
+    and scored by percentage error on both splits."""
+    from stockplan.operators.model import fit_and_score
+
+    return fit_and_score(ordered_split(spark, folder))
