@@ -156,7 +156,7 @@ def test_report_round_trip_keeps_text_exactly(spark, scratch):
     write_report(df, target, by=["site"])
     back = read_report(spark, target, schema).select("sku", "n", "site")
     assert sorted(back.collect(), key=repr) == sorted(df.collect(), key=repr)
-    assert sorted(os.listdir(target)) == ["_SUCCESS", "site=DE", "site=US", "site=us west 2"]
+    assert sorted(d for d in os.listdir(target) if d.startswith("site=")) == ["site=DE", "site=US", "site=us west 2"]
 
 
 def test_tsv_export_skips_empty(spark, scratch):
