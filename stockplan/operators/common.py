@@ -2,24 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-
-def with_group_total(df: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add the per-group sum of ``value`` to every row, as column ``name``.
-
-    The total is aggregated first (partial aggregation before the shuffle, so a hot key
-    costs one row per task) and joined back on the keys. The aggregated side has one row
-    per key; the planner broadcasts it when its measured size allows, and AQE splits a
-    skewed probe partition otherwise. A window over the keys would instead sort every row
-    of a hot key in a single task.
-    """
-    totals = df.groupBy(*keys).agg(F.sum(value).alias(name))
-    return df.join(totals, list(keys), "left")
-
 
 def months_from(start, count: int) -> list:
     """First days of ``count`` consecutive months starting at ``start`` (a date)."""

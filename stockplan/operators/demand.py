@@ -6,11 +6,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockplan.functions import key_string, map_site, nan_to_null, parse_month
-from stockplan.operators.common import months_from, with_group_total
+from stockplan.operators.common import months_from
 
 
 def forecast_horizon(lines: DataFrame, months: int = 6, first_col: int = 3, source: str = "system") -> DataFrame:
@@ -143,9 +143,10 @@ def attach_pack_ratio(forecast: DataFrame, sku_map: DataFrame) -> DataFrame:
 
 def site_mix(with_ratio: DataFrame, period: dt.date) -> DataFrame:
     """Period forecast with each site's share of the SKU's period demand (null when that
-    demand is 0); shares add up to 1 per SKU otherwise."""
+    demand is 0); shares add up to 1 per SKU otherwise. The forecast is already one row
+    per SKU, site and map entry, so the per-SKU window is bounded by the site count."""
     p = with_ratio.where(F.col("month") == F.lit(period))
-    p = with_group_total(p, ["sku"], "qty", "_sku_qty")
+    p = p.withColumn("_sku_qty", F.sum("qty").over(Window.partitionBy("sku")))
     return p.select(
         "sku",
         "site",

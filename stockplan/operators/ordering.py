@@ -4,11 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockplan.operators.common import with_group_total
-
 
 def distinct_series(combined: DataFrame) -> DataFrame:
     """One row per forecast series (source, line_id, sku, site) with its months as a sorted
@@ -28,6 +26,10 @@ def order_plan(combined: DataFrame, position: DataFrame, period: dt.date) -> Dat
     Σ storage_to_send (nulls as 0). ``pred_ratio`` = qty / predsum (null when 0),
     ``total_ordering`` = domestic_sum − shortage (negative means order that much), and
     ``site_ordering`` = total_ordering × pred_ratio. No clamping or rescaling.
+
+    The per-SKU sums are windows over rows that are already one per series and stock
+    match, so a SKU's group is bounded by its sites; a window computes the upstream once,
+    where an aggregate joined back would run it twice.
     """
     series = distinct_series(combined)
     at_period = F.filter(F.col("values"), lambda v: v["month"] == F.lit(period))
@@ -39,11 +41,14 @@ def order_plan(combined: DataFrame, position: DataFrame, period: dt.date) -> Dat
         F.element_at(at_period, 1)["cum_qty"].alias("cum_qty"),
     )
     joined = rows.join(position.select("sku", "site", "storage_to_send", "domestic_sum"), ["sku", "site"], "left")
-    totals = joined.groupBy("sku").agg(
-        F.sum("cum_qty").alias("predsum"),
-        (F.coalesce(F.sum("qty"), F.lit(0)) - F.coalesce(F.sum("storage_to_send"), F.lit(0))).alias("shortage"),
+    by_sku = Window.partitionBy("sku")
+    plan = joined.withColumns(
+        {
+            "predsum": F.sum("cum_qty").over(by_sku),
+            "shortage": F.coalesce(F.sum("qty").over(by_sku), F.lit(0))
+            - F.coalesce(F.sum("storage_to_send").over(by_sku), F.lit(0)),
+        }
     )
-    plan = joined.join(totals, "sku", "left")
     pred_ratio = F.try_divide(F.col("qty").cast("double"), F.col("predsum").cast("double"))
     total = F.col("domestic_sum") - F.col("shortage")
     return plan.select(
@@ -60,5 +65,3 @@ def order_plan(combined: DataFrame, position: DataFrame, period: dt.date) -> Dat
         (total * pred_ratio).alias("site_ordering"),
     )
 
-
-__all__ = ["distinct_series", "order_plan", "with_group_total"]

@@ -44,40 +44,33 @@ def _errors(flags: Sequence[tuple[str, Column]]) -> Column:
     return F.filter(F.array(*[F.when(flag, F.lit(name)) for name, flag in flags]), lambda x: x.isNotNull())
 
 
-def _field(v: Column, name: str) -> tuple[Column, Column]:
-    """A JSON field as (variant value, its type name); absent and JSON null both give VOID."""
-    fv = F.variant_get(v, f"$.{name}", "variant")
-    return fv, F.coalesce(F.schema_of_variant(fv), F.lit("VOID"))
-
-
 def _coerce(fv: Column, kind_name: Column, kind: str) -> tuple[Column, Column]:
-    """(value, failed) for one field of the given template kind."""
+    """(value, ok) for one JSON field of the given template kind."""
     is_int = kind_name.isin(*INTEGER_TYPES)
     is_num = is_int | kind_name.startswith("DECIMAL") | kind_name.isin("DOUBLE", "FLOAT")
     is_text = kind_name == "STRING"
+    text = F.try_variant_get(fv, "$", "string")
     if kind == "text":
-        value = F.when(is_num | is_text, F.try_variant_get(fv, "$", "string"))
-        ok = is_num | is_text
-    elif kind == "whole":
-        text = F.try_variant_get(fv, "$", "string")
-        value = F.when(is_int, F.try_variant_get(fv, "$", "long")).when(
-            is_num, F.try_variant_get(fv, "$", "double").try_cast("long")
-        ).when(is_text & text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("long"))
-        ok = value.isNotNull()
-    elif kind == "real":
-        value = F.when(is_num | is_text, F.try_variant_get(fv, "$", "double"))
-        value = F.when(~F.isnan(value), value)
-        ok = value.isNotNull()
-    else:
-        text = F.try_variant_get(fv, "$", "string")
-        dated = F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_timestamp(text, F.lit("yyyy-MM-dd")))
-        timed = F.when(
-            text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"),
-            F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss")),
+        value = F.when(is_num | is_text, text)
+        return value, is_num | is_text
+    if kind == "whole":
+        value = (
+            F.when(is_int, F.try_variant_get(fv, "$", "long"))
+            .when(is_num, F.try_variant_get(fv, "$", "double").try_cast("long"))
+            .when(is_text & text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("long"))
         )
-        value = F.when(is_text, F.coalesce(timed, dated).cast("timestamp_ntz"))
-        ok = value.isNotNull()
-    return value, ok
+        return value, value.isNotNull()
+    if kind == "real":
+        number = F.when(is_num | is_text, F.try_variant_get(fv, "$", "double"))
+        value = F.when(~F.isnan(number), number)
+        return value, value.isNotNull()
+    dated = F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_timestamp(text, F.lit("yyyy-MM-dd")))
+    timed = F.when(
+        text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"),
+        F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss")),
+    )
+    value = F.when(is_text, F.coalesce(timed, dated).cast("timestamp_ntz"))
+    return value, value.isNotNull()
 
 
 def conform_orders(records: DataFrame, payload: str, today: dt.date, keep: Sequence[str] = ("record_id",)) -> DataFrame:
@@ -90,29 +83,45 @@ def conform_orders(records: DataFrame, payload: str, today: dt.date, keep: Seque
     Absent or null fields take the template default (``today`` at midnight for times);
     extra fields are dropped; text is not trimmed. A field that fails is null and named in
     ``errors``, followed by ``predsum_or_shortage`` when both of those are absent or null.
+
+    The payload is parsed once into a variant; each field is then extracted once with its
+    JSON type, and coerced from those columns, in separate projections so no parse or
+    extraction is repeated per use.
     """
-    v = F.try_parse_json(F.col(payload))
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    names = [n for n, _, _ in ORDER_TEMPLATE]
+    parsed = records.select(*keep, F.try_parse_json(F.col(payload)).alias("_v"))
+    parsed = parsed.withColumn("_obj", F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False)))
+    fields = parsed.select(
+        *keep,
+        "_obj",
+        *[F.variant_get(F.col("_v"), f"$.{n}", "variant").alias(f"_f_{n}") for n in names],
+    )
+    typed = fields.select(
+        *keep,
+        "_obj",
+        *[F.col(f"_f_{n}") for n in names],
+        *[F.coalesce(F.schema_of_variant(F.col(f"_f_{n}")), F.lit("VOID")).alias(f"_t_{n}") for n in names],
+    )
     midnight = F.lit(dt.datetime.combine(today, dt.time())).cast("timestamp_ntz")
-    out, flags, absent = {}, {}, {}
+    coerced, checks = [], []
+    for name, kind, default in ORDER_TEMPLATE:
+        value, ok = _coerce(F.col(f"_f_{name}"), F.col(f"_t_{name}"), kind)
+        coerced.append(value.cast(_SPARK_TYPES[kind]).alias(f"_x_{name}"))
+        checks.append(ok.alias(f"_ok_{name}"))
+    stage = typed.select(*keep, "_obj", *[F.col(f"_t_{n}") for n in names], *coerced, *checks)
+    out = {}
     for name, kind, default in ORDER_TEMPLATE:
-        fv, kind_name = _field(v, name)
-        value, ok = _coerce(fv, kind_name, kind)
-        missing = kind_name == "VOID"
+        missing = F.col(f"_t_{name}") == "VOID"
         fill = midnight if kind == "time" else F.lit(default).cast(_SPARK_TYPES[kind])
-        out[name] = F.when(is_object, F.when(missing, fill).otherwise(value)).cast(_SPARK_TYPES[kind])
-        flags[name] = is_object & ~missing & ~ok
-        absent[name] = missing
+        out[name] = F.when(F.col("_obj"), F.when(missing, fill).otherwise(F.col(f"_x_{name}")))
+    failed = [(n, F.col("_obj") & (F.col(f"_t_{n}") != "VOID") & ~F.col(f"_ok_{n}")) for n in ORDER_ERROR_ORDER]
+    both_absent = (F.col("_t_predsum") == "VOID") & (F.col("_t_shortage") == "VOID")
     errors = F.when(
-        is_object,
-        F.concat(
-            _errors([(n, flags[n]) for n in ORDER_ERROR_ORDER]),
-            _errors([("predsum_or_shortage", absent["predsum"] & absent["shortage"])]),
-        ),
+        F.col("_obj"), F.concat(_errors(failed), _errors([("predsum_or_shortage", both_absent)]))
     ).otherwise(F.array(F.lit("payload")))
-    return records.select(
-        *keep, *[out[n].alias(n) for n, _, _ in ORDER_TEMPLATE], errors.alias("errors")
-    ).withColumn("valid", F.size("errors") == 0)
+    return stage.select(*keep, *[out[n].alias(n) for n in names], errors.alias("errors")).withColumn(
+        "valid", F.size("errors") == 0
+    )
 
 
 def fill_order_defaults(plan: DataFrame, today: dt.date) -> DataFrame:

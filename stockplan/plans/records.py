@@ -4,7 +4,6 @@ and report exports."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockplan.operators import validation
@@ -21,13 +20,13 @@ JDBC_URL_CONF = "spark.stockplan.jdbc.url"
 
 
 def order_records_conform(spark: SparkSession, folder: str) -> DataFrame:
-    """Submitted order records conformed to the order template. Valid records are written to
-    the order-record table, failing ones with their errors to quarantine; both read back."""
+    """Submitted order records conformed to the order template, written in one pass: valid
+    records to ``valid=true`` (the order-record table), failing ones with their errors to
+    ``valid=false`` (the quarantine). Read back whole."""
     conformed = validation.conform_orders(read_table(spark, folder, "order_records"), "payload", P.RECORDS_TODAY)
-    good, bad = work_path(spark, "tables", "order_records"), work_path(spark, "quarantine", "order_records")
-    write_table(conformed.where(F.col("valid")), good)
-    write_table(conformed.where(~F.col("valid")), bad)
-    return spark.read.parquet(good).unionByName(spark.read.parquet(bad))
+    target = work_path(spark, "tables", "order_records")
+    conformed.write.mode("overwrite").partitionBy("valid").parquet(target)
+    return spark.read.parquet(target).select(*conformed.columns)
 
 
 def order_plan_records(spark: SparkSession, folder: str) -> DataFrame:

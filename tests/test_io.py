@@ -8,7 +8,6 @@ import io
 import os
 import zipfile
 
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockplan.operators import stock as stock_ops
