@@ -28,6 +28,21 @@ def forecast_horizon(lines: DataFrame, months: int = 6, first_col: int = 3, sour
     )
 
 
+def select_horizon(wide: DataFrame, months: int = 6, skip: int = 1) -> DataFrame:
+    """A wide forecast sheet (SKU, site label, ``skip`` ignored columns, then one column per
+    ``yyyyMM`` month) cut to its first ``months`` month columns by position and unpivoted
+    to ``(sku, site_label, month, qty)``; null quantities stay as rows."""
+    cols = wide.columns
+    month_cols = cols[2 + skip : 2 + skip + months]
+    base = wide.select(
+        F.col(cols[0]).cast("string").alias("sku"),
+        F.col(cols[1]).cast("string").alias("site_label"),
+        *[F.col(c).cast("double").alias(c) for c in month_cols],
+    )
+    long = base.unpivot(["sku", "site_label"], month_cols, "label", "qty")
+    return long.select("sku", "site_label", parse_month(F.col("label")).alias("month"), nan_to_null(F.col("qty")).alias("qty"))
+
+
 def _running(parts: list) -> list:
     """Running sums of a list of Column expressions, added left to right."""
     out, acc = [], None

@@ -70,3 +70,11 @@ def latest_status(messages: DataFrame, key: str = "module") -> DataFrame:
     A ``max_by`` over an ordering struct: combined map-side, and usable as streaming state."""
     best = F.max_by(F.struct("seq", "ts", "topic", "body"), F.struct("ts", "seq"))
     return messages.groupBy(key).agg(best.alias("_m")).select(key, "_m.*")
+
+
+def publish(df: DataFrame, target: str, topic: str = "sql_update", queue: str = "main") -> None:
+    """Publish rows as messages into files partitioned by queue. A rerun replaces the queues
+    it publishes to instead of publishing twice."""
+    from stockplan.sources.writers import write_partitions
+
+    write_partitions(to_messages(df, topic, queue), target, ["queue"])

@@ -55,6 +55,12 @@ def price_history(listings: DataFrame) -> DataFrame:
     return listings.select("sku", "asin", "date", nan_to_null(F.col("price")).alias("price")).distinct()
 
 
+def price_history_shards(shards: Sequence[DataFrame]) -> DataFrame:
+    """Distinct price points within each separately stored shard, then stacked; a point
+    present in two shards appears twice."""
+    return reduce(lambda a, b: a.unionByName(b), [price_history(s) for s in shards])
+
+
 def average_price(listings: DataFrame, keys: Sequence[str] = ("sku", "asin", "country")) -> DataFrame:
     """Unweighted mean price per key; zeros count, and one null or NaN price makes it null."""
     price = nan_to_null(F.col("price"))

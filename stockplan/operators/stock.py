@@ -105,17 +105,10 @@ def domestic_stock(measures: DataFrame, prefixes=(), suffixes=(), tokens=(), ord
 
 def count_once_by_value(df: DataFrame, value: str, position: str, name: str) -> DataFrame:
     """Keep ``value`` on the row with the smallest ``position`` among rows holding the same
-    value, and put 0 on every later row with an equal value.
+    value, and put 0 on every later row with an equal value (the value-keyed rule)."""
+    from stockplan.operators.tables import count_once
 
-    The first position per value is an aggregate joined back, so a value shared by a
-    great many rows (such as 0) is never sorted in one task.
-    """
-    firsts = df.groupBy(value).agg(F.min(position).alias("_first_pos"))
-    return (
-        df.join(firsts, value, "left")
-        .withColumn(name, F.when(F.col(position) == F.col("_first_pos"), F.col(value)).otherwise(F.lit(0)))
-        .drop("_first_pos")
-    )
+    return count_once(df, value, [value], position, name)
 
 
 def stock_position(summary: DataFrame, domestic: DataFrame) -> DataFrame:

@@ -74,7 +74,24 @@ def _coerce(fv: Column, kind_name: Column, kind: str) -> tuple[Column, Column]:
 
 
 def conform_orders(records: DataFrame, payload: str, today: dt.date, keep: Sequence[str] = ("record_id",)) -> DataFrame:
-    """Conform JSON order records to the order template.
+    """Conform JSON order records to the order template (see :func:`conform_json`); a record
+    with neither ``predsum`` nor ``shortage`` is flagged ``predsum_or_shortage``."""
+    return conform_json(
+        records, payload, ORDER_TEMPLATE, today, ORDER_ERROR_ORDER, {"predsum_or_shortage": ("predsum", "shortage")}, keep
+    )
+
+
+def conform_json(
+    records: DataFrame,
+    payload: str,
+    template: Sequence[tuple[str, str, object]],
+    today: dt.date,
+    error_order: Sequence[str] | None = None,
+    require_any: dict[str, Sequence[str]] | None = None,
+    keep: Sequence[str] = ("record_id",),
+) -> DataFrame:
+    """Conform JSON records to a template of ``(field, kind, default)``, kinds being
+    ``text``, ``whole``, ``real`` and ``time``.
 
     The payload must be a JSON object (else ``errors = ['payload']`` and every field null).
     Text fields take JSON text, or a JSON number as its decimal text. Whole-number fields
@@ -82,13 +99,17 @@ def conform_orders(records: DataFrame, payload: str, today: dt.date, keep: Seque
     or numeric text. Times take ``yyyy-MM-dd`` (midnight) or ``yyyy-MM-dd HH:mm:ss`` text.
     Absent or null fields take the template default (``today`` at midnight for times);
     extra fields are dropped; text is not trimmed. A field that fails is null and named in
-    ``errors``, followed by ``predsum_or_shortage`` when both of those are absent or null.
+    ``errors`` (in ``error_order``), followed by each ``require_any`` rule name whose fields
+    are all absent or null.
 
     The payload is parsed once into a variant; each field is then extracted once with its
     JSON type, and coerced from those columns, in separate projections so no parse or
     extraction is repeated per use.
     """
-    names = [n for n, _, _ in ORDER_TEMPLATE]
+    template = list(template)
+    names = [n for n, _, _ in template]
+    error_order = list(error_order or names)
+    require_any = dict(require_any or {})
     parsed = records.select(*keep, F.try_parse_json(F.col(payload)).alias("_v"))
     parsed = parsed.withColumn("_obj", F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False)))
     fields = parsed.select(
@@ -104,21 +125,24 @@ def conform_orders(records: DataFrame, payload: str, today: dt.date, keep: Seque
     )
     midnight = F.lit(dt.datetime.combine(today, dt.time())).cast("timestamp_ntz")
     coerced, checks = [], []
-    for name, kind, default in ORDER_TEMPLATE:
+    for name, kind, default in template:
         value, ok = _coerce(F.col(f"_f_{name}"), F.col(f"_t_{name}"), kind)
         coerced.append(value.cast(_SPARK_TYPES[kind]).alias(f"_x_{name}"))
         checks.append(ok.alias(f"_ok_{name}"))
     stage = typed.select(*keep, "_obj", *[F.col(f"_t_{n}") for n in names], *coerced, *checks)
     out = {}
-    for name, kind, default in ORDER_TEMPLATE:
+    for name, kind, default in template:
         missing = F.col(f"_t_{name}") == "VOID"
         fill = midnight if kind == "time" else F.lit(default).cast(_SPARK_TYPES[kind])
         out[name] = F.when(F.col("_obj"), F.when(missing, fill).otherwise(F.col(f"_x_{name}")))
-    failed = [(n, F.col("_obj") & (F.col(f"_t_{n}") != "VOID") & ~F.col(f"_ok_{n}")) for n in ORDER_ERROR_ORDER]
-    both_absent = (F.col("_t_predsum") == "VOID") & (F.col("_t_shortage") == "VOID")
-    errors = F.when(
-        F.col("_obj"), F.concat(_errors(failed), _errors([("predsum_or_shortage", both_absent)]))
-    ).otherwise(F.array(F.lit("payload")))
+    failed = [(n, F.col("_obj") & (F.col(f"_t_{n}") != "VOID") & ~F.col(f"_ok_{n}")) for n in error_order]
+    absent = []
+    for rule, fields_ in require_any.items():
+        cond = F.lit(True)
+        for f in fields_:
+            cond = cond & (F.col(f"_t_{f}") == "VOID")
+        absent.append((rule, cond))
+    errors = F.when(F.col("_obj"), F.concat(_errors(failed), _errors(absent))).otherwise(F.array(F.lit("payload")))
     return stage.select(*keep, *[out[n].alias(n) for n in names], errors.alias("errors")).withColumn(
         "valid", F.size("errors") == 0
     )

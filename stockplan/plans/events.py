@@ -5,15 +5,14 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stockplan.operators import messages, sales
 from stockplan.operators import states as st
 from stockplan.plans import params as P
 from stockplan.session import work_path
 from stockplan.sources.tables import read_table, table_path
-from stockplan.sources.writers import write_partitions
 from stockplan.streaming import sinks
+from stockplan.streaming.messages import subscribe
 from stockplan.streaming.states import track_states
 
 
@@ -28,8 +27,7 @@ def message_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Rows published as JSON messages into files partitioned by queue; a rerun replaces
     the queues it publishes to. Read back from the published folder."""
     target = work_path(spark, "queues", "published")
-    msgs = messages.to_messages(read_table(spark, folder, "queue_messages"), P.DEFAULT_TOPIC, P.DEFAULT_QUEUE)
-    write_partitions(msgs, target, ["queue"])
+    messages.publish(read_table(spark, folder, "queue_messages"), target, P.DEFAULT_TOPIC, P.DEFAULT_QUEUE)
     return spark.read.parquet(target).select("seq", "queue", "topic", "module", "ts", "body")
 
 
@@ -57,8 +55,7 @@ def message_subscribe_stream(spark: SparkSession, folder: str) -> DataFrame:
     resumes without loss or repeats. Read back from the sink."""
     source = table_path(folder, "queue_messages")
     out, checkpoint = _stream_dirs(spark, "subscribe_main", source)
-    stream = sinks.read_stream(spark, source).where(F.col("queue") == F.lit(P.DEFAULT_QUEUE))
-    sinks.run_append(messages.decode_messages(stream), out, checkpoint)
+    sinks.run_append(subscribe(spark, source, P.DEFAULT_QUEUE), out, checkpoint)
     return spark.read.parquet(out)
 
 

@@ -178,3 +178,22 @@ def promote_header(
 def all_null(cells: Column) -> Column:
     """True when every cell is null (an empty row included)."""
     return F.forall(cells, lambda c: c.isNull())
+
+
+def read_workbooks(
+    spark, path: str, pattern: str = "*.xlsx", skip_first: int = 0, skip_last: int = 0
+) -> DataFrame:
+    """Rows of every sheet of the workbooks under ``path`` (one task per file), leaving out
+    the first ``skip_first`` and last ``skip_last`` sheets of each workbook."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(path)
+    rows = decode_workbooks(files, name="path")
+    return rows.where(
+        (F.col("sheet_idx") >= skip_first) & (F.col("sheet_idx") < F.col("sheet_count") - skip_last)
+    )
+
+
+def read_sheet(spark, path: str, sheet: str | int = 0, pattern: str = "*.xlsx") -> DataFrame:
+    """Rows of one sheet, by name or 0-based position, of every workbook under ``path``."""
+    rows = read_workbooks(spark, path, pattern)
+    pick = F.col("sheet") == F.lit(sheet) if isinstance(sheet, str) else F.col("sheet_idx") == F.lit(sheet)
+    return rows.where(pick)
