@@ -37,3 +37,21 @@ def zero_price_top(listings: DataFrame, k: int = 50) -> DataFrame:
         .orderBy(F.col("units_ordered").desc(), F.col("sku").asc(), F.col("date").asc())
         .limit(k)
     )
+
+
+def late_loads(listings: DataFrame, lag_days: int = 2) -> DataFrame:
+    """Per country and month of the listing date: rows, rows loaded more than ``lag_days``
+    days after their date, their share, and the longest delay in days."""
+    delay = F.datediff(F.to_date(F.col("loaded_at")), F.col("date"))
+    late = delay > lag_days
+    return (
+        listings.withColumn("_delay", delay)
+        .groupBy("country", F.trunc("date", "month").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count(F.when(late, 1)).alias("late_rows"),
+            F.max("_delay").alias("max_delay_days"),
+        )
+        .withColumn("late_share", F.col("late_rows") / F.col("rows"))
+        .select("country", "month", "rows", "late_rows", "late_share", "max_delay_days")
+    )

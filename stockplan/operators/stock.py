@@ -169,3 +169,22 @@ def load_stock_workbook(rows: DataFrame, path: str = "path", marker: str = SUBTO
         }
     )
     return with_stock_measures(typed).select(*STOCK_TABLE_COLUMNS)
+
+
+def stock_trend(measures: DataFrame, aliases: Sequence[tuple[str, str]], prefixes=(), suffixes=(), tokens=()) -> DataFrame:
+    """Per normalised parent SKU and site, the pooled shippable stock of every snapshot and
+    its change from the pair's previous snapshot (null for its first). Pools are aggregated
+    first, so the window only orders a pair's few snapshots."""
+    from pyspark.sql import Window
+
+    rows = measures.select(
+        "snapshot_date",
+        normalize_sku(F.col("p_sku"), prefixes, suffixes, tokens).alias("p_sku"),
+        map_site(F.col("sto_name"), aliases).alias("site"),
+        "storage_to_send",
+    ).where(F.col("p_sku").isNotNull() & F.col("site").isNotNull())
+    pools = rows.groupBy("p_sku", "site", "snapshot_date").agg(
+        F.coalesce(F.sum("storage_to_send"), F.lit(0)).cast("long").alias("storage")
+    )
+    prev = F.lag("storage").over(Window.partitionBy("p_sku", "site").orderBy("snapshot_date"))
+    return pools.withColumn("change", F.col("storage") - prev)

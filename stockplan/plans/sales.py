@@ -75,6 +75,11 @@ def audit_zero_price_top(spark: SparkSession, folder: str) -> DataFrame:
     return audits.zero_price_top(listings(spark, folder), P.TOP_K_ZERO_PRICE)
 
 
+def late_load_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Listing days loaded later than the settlement lag, per country and month."""
+    return audits.late_loads(listings(spark, folder), P.SETTLE_LAG_DAYS)
+
+
 # Reference SQL (DuckDB).
 
 SETTLED_CTE = f"""
@@ -122,3 +127,11 @@ SELECT sku, date, CAST(coalesce(sum(units_ordered), 0) AS BIGINT) AS units_order
 FROM listing_days WHERE price = 0 GROUP BY sku, date
 ORDER BY units_ordered DESC, sku, date LIMIT {P.TOP_K_ZERO_PRICE}
 """
+
+LATE_LOAD_AUDIT_SQL = f"""
+SELECT country, CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS rows,
+       count(*) FILTER (WHERE CAST(loaded_at AS DATE) - date > {P.SETTLE_LAG_DAYS}) AS late_rows,
+       count(*) FILTER (WHERE CAST(loaded_at AS DATE) - date > {P.SETTLE_LAG_DAYS}) / count(*) AS late_share,
+       max(CAST(loaded_at AS DATE) - date) AS max_delay_days
+FROM listing_days GROUP BY ALL
+"""

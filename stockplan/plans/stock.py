@@ -86,6 +86,12 @@ def stock_position(spark: SparkSession, folder: str) -> DataFrame:
     return ops.stock_position(stock_summary(spark, folder), domestic(spark, folder))
 
 
+def stock_snapshot_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Pooled shippable stock per parent SKU and site in every weekly snapshot, with its
+    change from the pair's previous snapshot."""
+    return ops.stock_trend(measures(spark, folder), P.SITE_ALIASES, *RULES)
+
+
 # Reference SQL (DuckDB, tables registered as views under their names).
 
 SNAPSHOT_STOCK_READ_SQL = f"SELECT * FROM stock_lines WHERE snapshot_date = DATE '{P.STOCK_SNAPSHOT}'"
@@ -158,3 +164,16 @@ position AS (
   FROM summary s LEFT JOIN domestic d ON d.ssku = s.ssku AND d.p_sku = s.p_sku)"""
 
 STOCK_POSITION_SQL = f"WITH {POSITION_CTE} SELECT * FROM position"
+
+STOCK_SNAPSHOT_TREND_SQL = f"""
+WITH {MEASURES_CTE},
+pools AS (
+  SELECT {norm_sql('p_sku')} AS p_sku, {site_sql('sto_name')} AS site, snapshot_date,
+         CAST(coalesce(sum(storage_to_send), 0) AS BIGINT) AS storage
+  FROM measured
+  WHERE {norm_sql('p_sku')} IS NOT NULL AND {site_sql('sto_name')} IS NOT NULL
+  GROUP BY ALL)
+SELECT p_sku, site, snapshot_date, storage,
+       storage - lag(storage) OVER (PARTITION BY p_sku, site ORDER BY snapshot_date) AS change
+FROM pools
+"""

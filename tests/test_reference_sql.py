@@ -64,6 +64,8 @@ CASES = {
     "event_routing_stream": (events.event_routing_stream, events.EVENT_ROUTING_SQL),
     "module_latest_status_stream": (events.module_latest_status_stream, events.MODULE_LATEST_STATUS_SQL),
     "daily_units_stream": (events.daily_units_stream, sales.SKU_DAILY_UNITS_SQL),
+    "stock_snapshot_trend": (stock.stock_snapshot_trend, stock.STOCK_SNAPSHOT_TREND_SQL),
+    "late_load_audit": (sales.late_load_audit, sales.LATE_LOAD_AUDIT_SQL),
 }
 ORDERED = {"audit_zero_price_top", "feature_correlations"}
 
