@@ -8,7 +8,6 @@ a fresh folder is made and registered as the checkpoint folder for the session.
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -31,9 +30,3 @@ def shared_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared work folder, e.g. ``work_path(spark, 'reports', 'shortage')``."""
     return "/".join([shared_root(spark), "stockplan", *parts])
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` usable: point the context at the shared folder."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(os.path.join(shared_root(spark), "stockplan", "checkpoints"))
