@@ -123,7 +123,7 @@ def conform_json(
         *[F.col(f"_f_{n}") for n in names],
         *[F.coalesce(F.schema_of_variant(F.col(f"_f_{n}")), F.lit("VOID")).alias(f"_t_{n}") for n in names],
     )
-    midnight = F.lit(dt.datetime.combine(today, dt.time())).cast("timestamp_ntz")
+    midnight = F.lit(f"{today.isoformat()} 00:00:00").cast("timestamp_ntz")
     coerced, checks = [], []
     for name, kind, default in template:
         value, ok = _coerce(F.col(f"_f_{name}"), F.col(f"_t_{name}"), kind)
@@ -152,7 +152,7 @@ def fill_order_defaults(plan: DataFrame, today: dt.date) -> DataFrame:
     """Order-plan rows as order records: whole numbers truncated toward zero with null as 0,
     ``pred_ratio`` a double with null as 0, both times ``today`` at midnight, and
     ``errors = ['predsum_or_shortage']`` when both were null before filling."""
-    midnight = F.lit(dt.datetime.combine(today, dt.time())).cast("timestamp_ntz")
+    midnight = F.lit(f"{today.isoformat()} 00:00:00").cast("timestamp_ntz")
     cols = []
     for name, kind, _ in ORDER_TEMPLATE:
         if kind == "text":

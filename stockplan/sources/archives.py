@@ -44,33 +44,47 @@ def latest_drop(archives: DataFrame) -> DataFrame:
     )
 
 
-def _expand(encoding: str):
+# Members are handed back in frames of at most this many content bytes, so a large
+# archive never sits in memory as one frame.
+CHUNK_BYTES = 64 << 20
+
+
+def _expand(encoding: str, chunk_bytes: int = CHUNK_BYTES):
+    columns = ["path", "member", "is_dir", "size", "content"]
+
     def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             for path, content in zip(pdf["path"], pdf["content"]):
-                rows = []
+                rows, held = [], 0
                 with zipfile.ZipFile(io.BytesIO(content), metadata_encoding=encoding) as zf:
                     for info in zf.infolist():
                         is_dir = info.filename.endswith("/")
-                        rows.append(
-                            (path, info.filename, is_dir, info.file_size, None if is_dir else zf.read(info))
-                        )
-                yield pd.DataFrame(rows, columns=["path", "member", "is_dir", "size", "content"])
+                        data = None if is_dir else zf.read(info)
+                        rows.append((path, info.filename, is_dir, info.file_size, data))
+                        held += len(data or b"")
+                        if held >= chunk_bytes:
+                            yield pd.DataFrame(rows, columns=columns)
+                            rows, held = [], 0
+                if rows:
+                    yield pd.DataFrame(rows, columns=columns)
 
     return expand
 
 
-def extract_archives(archives: DataFrame, encoding: str = "gbk", partitions: int | None = None) -> DataFrame:
+def extract_archives(
+    archives: DataFrame, encoding: str = "gbk", partitions: int | None = None, chunk_bytes: int = CHUNK_BYTES
+) -> DataFrame:
     """One row per entry of each zip: ``path, snapshot_date, member, is_dir, size, content``.
 
     Entry names without the UTF-8 flag are decoded with ``encoding`` (GBK by default);
     ``is_dir`` is true exactly when the name ends with ``/`` (an empty file is not a folder);
-    folders carry no content. ``partitions`` spreads archives over that many tasks first.
+    folders carry no content. ``partitions`` spreads archives over that many tasks first;
+    members leave each task in frames of about ``chunk_bytes`` of content.
     """
     src = archives.select("path", "content")
     if partitions:
         src = src.repartition(partitions, "path")
-    members = src.mapInPandas(_expand(encoding), MEMBER_SCHEMA)
+    members = src.mapInPandas(_expand(encoding, chunk_bytes), MEMBER_SCHEMA)
     return members.select(
         "path", snapshot_date(F.col("path")).alias("snapshot_date"), "member", "is_dir", "size", "content"
     )

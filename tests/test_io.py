@@ -179,3 +179,11 @@ def test_promote_header_finds_columns_by_name(spark):
     named = workbooks.promote_header(rows, [("SKUNo.", "ssku"), ("P_SKU", "p_sku"), ("仓库", "sto_name")])
     got = sorted((r.row_idx, r.ssku, r.p_sku, r.sto_name) for r in named.collect())
     assert got == [(2, "S", "P", None), (3, None, None, None)]
+
+
+def test_expansion_in_small_chunks_is_identical(spark):
+    drop = _gbk_zip({"d/": b"", "d/a.txt": b"x" * 50, "d/空白.txt": b"", "d/b.bin": bytes(range(256))})
+    files = spark.createDataFrame([("in/20210510.zip", drop)], "path string, content binary")
+    whole = archives.extract_archives(files, "gbk").collect()
+    chunked = archives.extract_archives(files, "gbk", chunk_bytes=1).collect()
+    assert sorted(whole, key=repr) == sorted(chunked, key=repr) and len(whole) == 4

@@ -89,3 +89,11 @@ def test_publish_subscribe_consume(spark, scratch):
 
     consume(subscribe(spark, src, "main"), handler, os.path.join(scratch, "cp"))
     assert seen == [(0, 1, "s", 3, True)]
+
+
+def test_command_line_runner(spark, data_root, scratch):
+    from stockplan import run
+
+    out = os.path.join(scratch, "out")
+    run.main(["sku_universe", f"{data_root}/sf0.001", out])
+    assert spark.read.parquet(out).count() == run.JOBS["sku_universe"](spark, f"{data_root}/sf0.001").count()
