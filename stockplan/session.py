@@ -16,14 +16,13 @@ _CONF = "spark.checkpoint.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's shared work folder, taken from ``spark.checkpoint.dir``."""
-    root = spark.conf.get(_CONF, None)
+    """The session's shared work folder: ``spark.checkpoint.dir``, else the context's
+    checkpoint folder. Only when neither is set (a local session) a fresh folder is made
+    and registered as the context's checkpoint folder."""
+    root = spark.conf.get(_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="stockplan-"))
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="stockplan-")
-        spark.conf.set(_CONF, root)
-        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
