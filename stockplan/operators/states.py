@@ -65,6 +65,15 @@ def compile_rules(rules: DataFrame, initial: str) -> Machine:
     return Machine(parsed, tuple(states), initial)
 
 
+def with_goto_triggers(machine: Machine, prefix: str = "to_") -> Machine:
+    """Add the shorthand ``to_<state>`` triggers: from any state straight to ``<state>``,
+    after the declared rules."""
+    extra = tuple(
+        Rule(10**9 + i, f"{prefix}{state}", "*", state, (), ()) for i, state in enumerate(machine.states)
+    )
+    return Machine(machine.rules + extra, machine.states, machine.initial)
+
+
 def _fires(rule: Rule, facts: Column) -> Column:
     cond = F.lit(True)
     for c in rule.conditions:
@@ -141,9 +150,13 @@ def replay_states(
     trigger: str = "trigger",
     facts: str = "facts",
     block: str = "day",
+    on_invalid: str = "skip",
 ) -> DataFrame:
     """Each entity's state after its events in ``(ts, tiebreak)`` order: ``state``, ``events``,
-    ``invalid`` (events with no candidate rule) and ``last_ts``."""
+    ``invalid`` (events with no candidate rule, skipped) and ``last_ts``. With
+    ``on_invalid='raise'`` the job fails instead when any entity had an invalid event."""
+    if on_invalid not in ("skip", "raise"):
+        raise ValueError(f"on_invalid must be 'skip' or 'raise', not {on_invalid!r}")
     n = len(machine.states)
     stepped = with_steps(events, machine, trigger, facts).withColumn("_block", F.date_trunc(block, F.col(ts)))
     per_block = stepped.groupBy(key, "_block").agg(
@@ -159,10 +172,15 @@ def replay_states(
     start = machine.index(machine.initial) + 1
     names = F.array(*[F.lit(s) for s in machine.states])
     final = F.element_at(F.col("fn")["next"], start)
+    invalid = F.element_at(F.col("fn")["invalid"], start).cast("long")
+    if on_invalid == "raise":
+        invalid = F.when(invalid == 0, invalid).otherwise(
+            F.raise_error(F.concat(F.lit("invalid trigger for "), F.col(key).cast("string")))
+        )
     return per_key.select(
         key,
         F.element_at(names, final + 1).alias("state"),
         F.col("events").cast("long").alias("events"),
-        F.element_at(F.col("fn")["invalid"], start).cast("long").alias("invalid"),
+        invalid.alias("invalid"),
         "last_ts",
     )

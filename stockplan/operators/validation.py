@@ -211,3 +211,12 @@ def raise_on_errors(df: DataFrame, errors: str = "errors") -> DataFrame:
             F.raise_error(F.concat(F.lit("invalid record: "), F.array_join(F.col(errors), ",")))
         ),
     )
+
+
+def set_features(
+    df: DataFrame, values: dict[str, Column], rules: Sequence[tuple[str, float, float]], keep: Sequence[str] = ()
+) -> DataFrame:
+    """Assign several features at once, then re-check every range rule on the result;
+    adds ``errors`` and ``valid`` as :func:`check_ranges` does."""
+    updated = df.withColumns(values)
+    return check_ranges(updated, rules, keep=[*keep, *[c for c in updated.columns if c not in keep]])

@@ -70,3 +70,16 @@ def test_small_history_rules(spark):
     got = sorted(tuple(r) for r in states.replay_states(events_df, states.compile_rules(rules_df, "a")).collect())
     assert got == brute_force(rules, events, "a")
     assert [g[1] for g in got] == ["c", "b", "dead"] and got[0][3] == 2
+
+
+def test_goto_triggers_and_raise_on_invalid(spark):
+    rules = spark.createDataFrame([(1, "go", "a", "b", [], [])], RULE_SCHEMA)
+    machine = states.with_goto_triggers(states.compile_rules(rules, "a"))
+    t = dt.datetime(2021, 1, 1)
+    events = spark.createDataFrame(
+        [(1, t, 1, "to_b", None), (1, t, 2, "to_a", None), (2, t, 3, "go", None), (2, t, 4, "go", None)], EVENT_SCHEMA
+    )
+    got = {r.po_id: (r.state, r.invalid) for r in states.replay_states(events, machine).collect()}
+    assert got == {1: ("a", 0), 2: ("b", 1)}
+    with pytest.raises(Exception, match="invalid trigger"):
+        states.replay_states(events, machine, on_invalid="raise").collect()

@@ -90,3 +90,9 @@ def test_raise_on_errors(spark):
     bad = spark.createDataFrame([(1, ["dog"])], "id long, errors array<string>")
     with pytest.raises(Exception, match="invalid record"):
         validation.raise_on_errors(bad).collect()
+
+
+def test_set_features_revalidates(spark):
+    df = spark.createDataFrame([(1, 0, 1, 1.0, 0.0)], "record_id long, cat_1 int, cat_2 int, dog double, bird double")
+    out = validation.set_features(df, {"dog": F.lit(12.0), "cat_1": F.lit(1)}, P.FEATURE_RANGES, keep=["record_id"]).collect()[0]
+    assert (out.dog, out.cat_1, out.errors, out.valid) == (12.0, 1, ["dog"], False)
