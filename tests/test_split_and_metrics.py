@@ -19,12 +19,12 @@ def test_cut_uses_double_arithmetic(spark, n, train):
     assert sorted(k for k, s in labels.items() if s == "train") == list(range(train))
 
 
-@pytest.mark.parametrize("parts, exact_rows", [(1, 2_000_000), (3, 10), (16, 1)])
-def test_split_does_not_depend_on_partitioning(spark, parts, exact_rows):
+@pytest.mark.parametrize("parts, exact_rows, lead_values", [(1, 2_000_000, 100), (3, 10, 100), (16, 1, 2), (5, 10, 2)])
+def test_split_does_not_depend_on_partitioning(spark, parts, exact_rows, lead_values):
     rows = [(i % 7, None if i % 5 == 0 else float(i % 3), float("nan") if i % 11 == 0 else 1.0) for i in range(200)]
     rows += [(3, 1.0, 1.0)] * 60  # a large group of exact copies
     df = spark.createDataFrame(rows, "a long, b double, c double").repartition(parts)
-    out = features.ordered_split(df, ["a", "b", "c"], 0.7, exact_rows=exact_rows, fanout=4)
+    out = features.ordered_split(df, ["a", "b", "c"], 0.7, exact_rows=exact_rows, fanout=4, lead_values=lead_values)
     got = out.groupBy("a", "b", "c", "split").count()
     n = len(rows)
     assert out.count() == n and out.where("split = 'train'").count() == int(n * 0.7)
