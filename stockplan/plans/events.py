@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
 from stockplan.operators import messages, sales
 from stockplan.operators import states as st
 from stockplan.plans import params as P
-from stockplan.session import work_path
+from stockplan.session import job_path
 from stockplan.sources.tables import read_table, table_path
 from stockplan.streaming import sinks
 from stockplan.streaming.messages import subscribe
@@ -18,15 +16,14 @@ from stockplan.streaming.states import track_states
 
 def _stream_dirs(spark: SparkSession, name: str, source: str) -> tuple[str, str]:
     """Output and checkpoint folders of one stream over one source."""
-    tag = hashlib.sha1(source.encode()).hexdigest()[:12]
-    base = work_path(spark, "streams", name, tag)
+    base = job_path(spark, "streams", name, source)
     return f"{base}/out", f"{base}/checkpoint"
 
 
 def message_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Rows published as JSON messages into files partitioned by queue; a rerun replaces
     the queues it publishes to. Read back from the published folder."""
-    target = work_path(spark, "queues", "published")
+    target = job_path(spark, "queues", "published", folder)
     messages.publish(read_table(spark, folder, "queue_messages"), target, P.DEFAULT_TOPIC, P.DEFAULT_QUEUE)
     return spark.read.parquet(target).select("seq", "queue", "topic", "module", "ts", "body")
 

@@ -12,7 +12,7 @@ from stockplan.operators import metrics, validation
 from stockplan.plans import params as P
 from stockplan.plans.demand import FORECAST_CTE, forecast_load
 from stockplan.plans.sql_common import nan_null
-from stockplan.session import work_path
+from stockplan.session import job_path
 from stockplan.sources.tables import read_table
 from stockplan.sources.writers import write_table
 
@@ -103,7 +103,7 @@ def feature_records(spark: SparkSession, folder: str) -> DataFrame:
 def feature_range_check(spark: SparkSession, folder: str) -> DataFrame:
     """Feature records checked against their declared ranges; invalid ones quarantined."""
     checked = validation.check_ranges(feature_records(spark, folder), P.FEATURE_RANGES, keep=["record_id"])
-    write_table(checked.where(~F.col("valid")), work_path(spark, "quarantine", "feature_records"))
+    write_table(checked.where(~F.col("valid")), job_path(spark, "quarantine", "feature_records", folder))
     return checked
 
 

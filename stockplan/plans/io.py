@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockplan.operators import stock as stock_ops
-from stockplan.session import work_path
+from stockplan.session import job_path
 from stockplan.sources import archives, workbooks
 from stockplan.sources.tables import read_table
 from stockplan.sources.writers import write_partitions, write_table
@@ -22,7 +22,7 @@ def latest_drop_pick(spark: SparkSession, folder: str) -> DataFrame:
 def drop_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Every archive expanded into members, stored by snapshot date (a re-delivered date
     replaces that date's members) and read back."""
-    target = work_path(spark, "drops", "members")
+    target = job_path(spark, "drops", "members", folder)
     members = archives.extract_archives(read_table(spark, folder, "drop_archives"), "gbk")
     write_partitions(members, target, ["snapshot_date"])
     return spark.read.parquet(target).select(*MEMBER_COLUMNS)
@@ -36,7 +36,7 @@ def workbook_rows_decode(spark: SparkSession, folder: str) -> DataFrame:
 
 def stock_workbook_load(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded stock workbook rows turned into the typed stock table, written and read back."""
-    target = work_path(spark, "tables", "stock_workbook")
+    target = job_path(spark, "tables", "stock_workbook", folder)
     write_table(stock_ops.load_stock_workbook(read_table(spark, folder, "stock_sheet_rows")), target)
     return spark.read.parquet(target)
 
@@ -46,7 +46,7 @@ def drop_to_inventory(spark: SparkSession, folder: str) -> DataFrame:
     by snapshot date (a rerun replaces that snapshot) and read back."""
     drops = read_table(spark, folder, "drop_archives")
     pick = archives.latest_drop(drops).collect()
-    target = work_path(spark, "tables", "inventory")
+    target = job_path(spark, "tables", "inventory", folder)
     if not pick:
         return _empty_inventory(spark)
     path, day = pick[0]["path"], pick[0]["snapshot_date"]

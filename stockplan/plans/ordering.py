@@ -8,7 +8,7 @@ from stockplan.operators import ordering as ops
 from stockplan.plans import params as P
 from stockplan.plans.demand import COMBINED_CTE, combined_forecast
 from stockplan.plans.stock import POSITION_CTE, stock_position
-from stockplan.session import work_path
+from stockplan.session import job_path
 from stockplan.sources.writers import write_table
 
 
@@ -50,6 +50,6 @@ FROM joined j JOIN totals t USING (sku)
 def order_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Order quantity per SKU and site for the period, written as the order plan table and
     read back from it."""
-    target = work_path(spark, "tables", "order_plan")
+    target = job_path(spark, "tables", "order_plan", folder)
     write_table(order_plan_frame(spark, folder), target)
     return spark.read.parquet(target)

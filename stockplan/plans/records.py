@@ -11,7 +11,7 @@ from stockplan.plans import params as P
 from stockplan.plans.demand import sku_map_load
 from stockplan.plans.ordering import order_plan_frame
 from stockplan.plans.shortage import shortage_balance, shortage_report
-from stockplan.session import work_path
+from stockplan.session import job_path
 from stockplan.sources import jdbc
 from stockplan.sources.tables import read_table
 from stockplan.sources.writers import read_report, read_tsv, write_report, write_table, write_tsv
@@ -24,14 +24,14 @@ def order_records_conform(spark: SparkSession, folder: str) -> DataFrame:
     records to ``valid=true`` (the order-record table), failing ones with their errors to
     ``valid=false`` (the quarantine). Read back whole."""
     conformed = validation.conform_orders(read_table(spark, folder, "order_records"), "payload", P.RECORDS_TODAY)
-    target = work_path(spark, "tables", "order_records")
+    target = job_path(spark, "tables", "order_records", folder)
     conformed.write.mode("overwrite").partitionBy("valid").parquet(target)
     return spark.read.parquet(target).select(*conformed.columns)
 
 
 def order_plan_records(spark: SparkSession, folder: str) -> DataFrame:
     """The period order plan as dated order records with template defaults, written and read back."""
-    target = work_path(spark, "tables", "order_plan_records")
+    target = job_path(spark, "tables", "order_plan_records", folder)
     write_table(validation.fill_order_defaults(order_plan_frame(spark, folder), P.RECORDS_TODAY), target)
     return spark.read.parquet(target)
 
@@ -49,7 +49,7 @@ def typed_table_write(spark: SparkSession, folder: str) -> DataFrame:
 
 def table_replace_write(spark: SparkSession, folder: str) -> DataFrame:
     """The SKU-parent-ratio table replaced by the current map, read back."""
-    target = work_path(spark, "tables", "sku_map")
+    target = job_path(spark, "tables", "sku_map", folder)
     write_table(sku_map_load(spark, folder), target)
     return spark.read.parquet(target)
 
@@ -69,7 +69,7 @@ BALANCE_SCHEMA = T.StructType(
 
 def report_export(spark: SparkSession, folder: str) -> DataFrame:
     """The shortage balance exported as CSV with a header, one folder per site, read back."""
-    target = work_path(spark, "reports", "shortage_balance")
+    target = job_path(spark, "reports", "shortage_balance", folder)
     write_report(shortage_balance(spark, folder), target, by=["site"])
     return read_report(spark, target, BALANCE_SCHEMA).select(
         "p_sku", "ssku", "site", "storage", "month", "pred", "balance"
@@ -80,7 +80,7 @@ def shortage_tsv_export(spark: SparkSession, folder: str) -> DataFrame:
     """The watchlist shortage report as tab-separated text with a header, read back; nothing
     is written when the report is empty."""
     report = shortage_report(spark, folder)
-    target = work_path(spark, "exports", "shortage_report")
+    target = job_path(spark, "exports", "shortage_report", folder)
     if not write_tsv(report, target):
         return spark.createDataFrame([], report.schema)
     return read_tsv(spark, target, report.schema)

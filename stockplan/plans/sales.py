@@ -8,7 +8,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from stockplan.operators import audits, sales
 from stockplan.plans import params as P
 from stockplan.plans.sql_common import nan_null
-from stockplan.session import work_path
+from stockplan.session import job_path
 from stockplan.sources.tables import read_table
 from stockplan.sources.writers import read_report, write_report
 
@@ -49,7 +49,7 @@ def listing_average_price(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_missing_market_cap(spark: SparkSession, folder: str) -> DataFrame:
     """SKUs with a listing day missing market capacity, one listing each; written as a report."""
-    target = work_path(spark, "reports", "missing_market_cap")
+    target = job_path(spark, "reports", "missing_market_cap", folder)
     write_report(audits.audit_missing(listings(spark, folder), "market_cap"), target)
     schema = StructType([StructField("sku", StringType()), StructField("asin", StringType())])
     return read_report(spark, target, schema)
@@ -57,7 +57,7 @@ def audit_missing_market_cap(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_unpriced_listings(spark: SparkSession, folder: str) -> DataFrame:
     """Listings whose average price is zero; written as a report."""
-    target = work_path(spark, "reports", "unpriced_listings")
+    target = job_path(spark, "reports", "unpriced_listings", folder)
     write_report(audits.audit_unpriced(listing_average_price(spark, folder)), target)
     schema = StructType(
         [StructField(c, StringType()) for c in ("sku", "asin", "country")] + [StructField("price", DoubleType())]

@@ -8,6 +8,7 @@ a fresh folder is made and registered as the checkpoint folder for the session.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -29,3 +30,12 @@ def shared_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared work folder, e.g. ``work_path(spark, 'reports', 'shortage')``."""
     return "/".join([shared_root(spark), "stockplan", *parts])
+
+
+def job_path(spark: SparkSession, kind: str, name: str, source: str) -> str:
+    """Output folder of one job over one input folder, for this library version. Runs over
+    other inputs, and checkpoints of other versions, never share it."""
+    from stockplan import __version__
+
+    tag = hashlib.sha1(f"{source.rstrip('/')}|{__version__}".encode()).hexdigest()[:12]
+    return work_path(spark, kind, name, tag)
