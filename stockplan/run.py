@@ -1,7 +1,7 @@
 """Run a standard job from the command line and store its result as Parquet.
 
-    spark-submit -m stockplan.run shortage_balance /data/tables /data/out/shortage_balance
     python -m stockplan.run order_plan /data/tables /data/out/order_plan
+    spark-submit --py-files stockplan.zip stockplan/run.py shortage_balance /data/tables /data/out/sb
 
 The job reads ``<folder>/<table>.parquet`` inputs; the output folder is replaced.
 """
