@@ -49,10 +49,11 @@ def fingerprint_texts(texts: DataFrame, lexicon: DataFrame, keys: Sequence[str],
     first place alone. Null texts count as empty. Texts of equal words have equal hashes.
     """
     rows = texts.select(*keys, _terms(text_col).alias("terms_"))
-    whole = F.xxhash64(F.array_sort("terms_")).alias("whole_")
-    rows = rows.select(*keys, whole, F.explode(F.concat("terms_", F.array(F.lit(_ALWAYS).cast("long")))).alias("term"))
+    # In a step of its own, else it would be worked out again for each word.
+    rows = rows.withColumn("whole_", F.xxhash64(F.sort_array("terms_")))
+    rows = rows.select(*keys, "whole_", F.explode(F.concat("terms_", F.array(F.lit(_ALWAYS).cast("long")))).alias("term"))
     found = rows.join(F.broadcast(lexicon), "term").groupBy(*keys, "whole_").agg(F.collect_list("term").alias("found_"))
-    found = found.withColumn("sorted_", F.array_sort(F.array_remove("found_", _ALWAYS)))
+    found = found.withColumn("sorted_", F.sort_array(F.array_remove("found_", _ALWAYS)))
 
     def subset(i: int, one_in: int) -> Column:
         kept = F.filter("sorted_", lambda t: F.pmod(F.xxhash64(t, F.lit(i)), F.lit(one_in)) == 0) if one_in > 1 else F.col("sorted_")

@@ -73,14 +73,14 @@ def with_repeated_words(rows: DataFrame, runs: str) -> DataFrame:
     rows = rows.withColumn("twice_", F.when(F.size(F.array_distinct(runs)) < F.size(runs), twice))
     placed = F.transform(runs, lambda run, i: F.struct(run.alias("run"), i.alias("at")))
     few = F.filter(placed, lambda own: F.array_contains("twice_", own["run"]))
-    placed = F.when(F.size("twice_") <= 16, F.array_sort(few)).when(F.size("twice_") > 16, F.array_sort(placed))
+    placed = F.when(F.size("twice_") <= 16, F.sort_array(few)).when(F.size("twice_") > 16, F.sort_array(placed))
     rows = rows.withColumn("placed_", placed)
 
     def repeated(own: Column, i: Column) -> Column:
         after = F.coalesce(F.get("placed_", i + 1)["run"] == own["run"], F.lit(False))
         return after | F.coalesce(F.get("placed_", i - 1)["run"] == own["run"], F.lit(False))
 
-    repeats = F.array_sort(F.transform(F.filter("placed_", repeated), lambda own: own["at"]))
+    repeats = F.sort_array(F.transform(F.filter("placed_", repeated), lambda own: own["at"]))
     # Each repeated run adds the words that the one before it does not cover.
     covered = F.aggregate(
         repeats,
