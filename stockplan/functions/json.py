@@ -25,5 +25,11 @@ def decode_body(col: Column, schema: str) -> Column:
 
 
 def is_json_object(col: Column) -> Column:
-    """True exactly when the text is a valid JSON object."""
-    return F.coalesce(F.json_object_keys(col).isNotNull(), F.lit(False))
+    """True exactly when the text is a valid JSON object.
+
+    The parser stops at the end of the first value. Only a whole value also parses both as
+    the member of an array and as that of an object, so text after it is noticed."""
+    kind = F.schema_of_variant(F.try_parse_json(col))
+    member = F.try_parse_json(F.concat(F.lit("["), col, F.lit("]")))
+    field = F.try_parse_json(F.concat(F.lit('{"x":'), col, F.lit("}")))
+    return F.coalesce(kind.startswith("OBJECT") & member.isNotNull() & field.isNotNull(), F.lit(False))

@@ -14,8 +14,8 @@ def nan_to_null(col: Column) -> Column:
 
 
 def whole_units(col: Column) -> Column:
-    """Null becomes 0, then the value is truncated toward zero to a long."""
-    return F.coalesce(col.cast("double"), F.lit(0.0)).cast("long")
+    """Null and NaN become 0, then the value is truncated toward zero to a long."""
+    return F.coalesce(nan_to_null(col.cast("double")), F.lit(0.0)).cast("long")
 
 
 def truncate_long(col: Column) -> Column:

@@ -46,20 +46,12 @@ def decode_messages(df: DataFrame) -> DataFrame:
     )
 
 
-# Largest subscription list that is shipped whole to every task.
-MAX_BROADCAST_SUBSCRIPTIONS = 100_000
-
-
 def route_events(spark: SparkSession, messages: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """Deliver each message to every subscriber of its topic (exact, case-sensitive); null or
-    unsubscribed topics go nowhere, redeliveries are delivered again. The subscription list
-    ``(subscriber, topic)`` is a parameter of known length, so it is broadcast (up to
-    ``MAX_BROADCAST_SUBSCRIPTIONS``) and a hot topic never lands in one task. Works on batch
-    and streaming messages alike."""
-    pairs = list(pairs)
-    side = spark.createDataFrame(pairs, "subscriber string, topic string")
-    if len(pairs) <= MAX_BROADCAST_SUBSCRIPTIONS:
-        side = F.broadcast(side)
+    unsubscribed topics go nowhere, redeliveries are delivered again. The planner knows the
+    size of the subscription list ``(subscriber, topic)`` and ships it to every task if it is
+    small. Works on batch and streaming messages alike."""
+    side = spark.createDataFrame(list(pairs), "subscriber string, topic string")
     return messages.where(F.col("topic").isNotNull()).join(side, "topic").select(
         "subscriber", "seq", "topic", "module", "body"
     )
@@ -73,8 +65,6 @@ def latest_status(messages: DataFrame, key: str = "module") -> DataFrame:
 
 
 def publish(df: DataFrame, target: str, topic: str = "sql_update", queue: str = "main") -> None:
-    """Publish rows as messages into files partitioned by queue. A rerun replaces the queues
-    it publishes to instead of publishing twice."""
-    from stockplan.sources.writers import write_partitions
-
-    write_partitions(to_messages(df, topic, queue), target, ["queue"])
+    """Publish rows as messages into files partitioned by queue. A rerun replaces the whole
+    folder, so nothing is published twice and no queue outlives its messages."""
+    to_messages(df, topic, queue).write.mode("overwrite").partitionBy("queue").parquet(target)

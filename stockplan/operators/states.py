@@ -21,10 +21,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest rule table compiled into expressions.
-MAX_RULES = 10_000
-
-
 @dataclass(frozen=True)
 class Rule:
     rule_no: int
@@ -46,10 +42,8 @@ class Machine:
 
 
 def compile_rules(rules: DataFrame, initial: str) -> Machine:
-    """Read a (small, bounded) rule table into a machine; the state list is the initial
+    """Read a rule table into a machine; the state list is the initial
     state plus every named source and destination."""
-    if rules.limit(MAX_RULES + 1).count() > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} transition rules")
     parsed = tuple(
         Rule(
             r["rule_no"], r["trigger"], r["source"], r["dest"],

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockplan.functions import nan_to_null
+from stockplan.functions import is_json_object, nan_to_null
 
 INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
@@ -31,11 +31,7 @@ ORDER_TEMPLATE = (
     ("created_at", "time", None),
     ("updated_at", "time", None),
 )
-# Order in which failing fields are reported.
-ORDER_ERROR_ORDER = (
-    "sku", "site", "storage_to_send", "domestic_sum", "predsum", "shortage", "total_ordering",
-    "site_ordering", "pred_ratio", "created_at", "updated_at",
-)
+NUMERIC_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _SPARK_TYPES = {"text": "string", "whole": "long", "real": "double", "time": "timestamp_ntz"}
 
 
@@ -61,15 +57,11 @@ def _coerce(fv: Column, kind_name: Column, kind: str) -> tuple[Column, Column]:
         )
         return value, value.isNotNull()
     if kind == "real":
-        number = F.when(is_num | is_text, F.try_variant_get(fv, "$", "double"))
+        number = F.when(is_num | is_text & text.rlike(NUMERIC_TEXT), F.try_variant_get(fv, "$", "double"))
         value = F.when(~F.isnan(number), number)
         return value, value.isNotNull()
-    dated = F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_timestamp(text, F.lit("yyyy-MM-dd")))
-    timed = F.when(
-        text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"),
-        F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss")),
-    )
-    value = F.when(is_text, F.coalesce(timed, dated).cast("timestamp_ntz"))
+    value = F.when(is_text & text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"), text)
+    value = value.try_cast("timestamp_ntz")  # free of the session's time zone
     return value, value.isNotNull()
 
 
@@ -77,7 +69,7 @@ def conform_orders(records: DataFrame, payload: str, today: dt.date, keep: Seque
     """Conform JSON order records to the order template (see :func:`conform_json`); a record
     with neither ``predsum`` nor ``shortage`` is flagged ``predsum_or_shortage``."""
     return conform_json(
-        records, payload, ORDER_TEMPLATE, today, ORDER_ERROR_ORDER, {"predsum_or_shortage": ("predsum", "shortage")}, keep
+        records, payload, ORDER_TEMPLATE, today, None, {"predsum_or_shortage": ("predsum", "shortage")}, keep
     )
 
 
@@ -110,8 +102,7 @@ def conform_json(
     names = [n for n, _, _ in template]
     error_order = list(error_order or names)
     require_any = dict(require_any or {})
-    parsed = records.select(*keep, F.try_parse_json(F.col(payload)).alias("_v"))
-    parsed = parsed.withColumn("_obj", F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False)))
+    parsed = records.select(*keep, F.try_parse_json(F.col(payload)).alias("_v"), is_json_object(F.col(payload)).alias("_obj"))
     fields = parsed.select(
         *keep,
         "_obj",

@@ -20,12 +20,12 @@ def latest_drop_pick(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_extract(spark: SparkSession, folder: str) -> DataFrame:
-    """Every archive expanded into members, stored by snapshot date (a re-delivered date
-    replaces that date's members) and read back."""
+    """Every archive expanded into members, stored by snapshot date in place of the last run's,
+    and read back."""
     target = job_path(spark, "drops", "members", folder)
     members = archives.extract_archives(read_table(spark, folder, "drop_archives"), "gbk")
-    write_partitions(members, target, ["snapshot_date"])
-    return spark.read.parquet(target).select(*MEMBER_COLUMNS)
+    members.write.mode("overwrite").partitionBy("snapshot_date").parquet(target)
+    return spark.read.schema(members.schema).parquet(target).select(*MEMBER_COLUMNS)
 
 
 def workbook_rows_decode(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,11 +52,12 @@ def drop_to_inventory(spark: SparkSession, folder: str) -> DataFrame:
     path, day = pick[0]["path"], pick[0]["snapshot_date"]
     members = archives.extract_archives(drops.where(F.col("path") == F.lit(path)), "gbk")
     rows = workbooks.decode_workbooks(workbooks.workbook_members(members, (".xlsx",)))
-    stock = stock_ops.load_stock_workbook(rows, path="workbook").withColumn("snapshot_date", F.lit(day))
+    stock = stock_ops.load_stock_workbook(rows, path="workbook").withColumn("snapshot_date", F.lit(day).cast("date"))
     write_partitions(stock, target, ["snapshot_date"])
     return (
-        spark.read.parquet(target)
-        .where(F.col("snapshot_date") == F.lit(day))
+        spark.read.schema(stock.schema)
+        .parquet(target)
+        .where(F.col("snapshot_date").eqNullSafe(F.lit(day).cast("date")))
         .select("snapshot_date", *stock_ops.STOCK_TABLE_COLUMNS)
     )
 

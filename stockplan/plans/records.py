@@ -26,7 +26,7 @@ def order_records_conform(spark: SparkSession, folder: str) -> DataFrame:
     conformed = validation.conform_orders(read_table(spark, folder, "order_records"), "payload", P.RECORDS_TODAY)
     target = job_path(spark, "tables", "order_records", folder)
     conformed.write.mode("overwrite").partitionBy("valid").parquet(target)
-    return spark.read.parquet(target).select(*conformed.columns)
+    return spark.read.schema(conformed.schema).parquet(target).select(*conformed.columns)
 
 
 def order_plan_records(spark: SparkSession, folder: str) -> DataFrame:

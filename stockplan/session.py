@@ -2,8 +2,8 @@
 
 Jobs that write (reports, streaming checkpoints, published messages) place their files
 under the folder the cluster names in ``spark.checkpoint.dir``, which must be a shared
-file system on a cluster. Only when that setting is absent, as in a local test session,
-a fresh folder is made and registered as the checkpoint folder for the session.
+file system on a cluster. Only a local session without that setting
+gets a fresh folder, which is registered as its checkpoint folder.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ def shared_root(spark: SparkSession) -> str:
     and registered as the context's checkpoint folder."""
     root = spark.conf.get(_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {_CONF} to a folder that all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="stockplan-"))
         root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")

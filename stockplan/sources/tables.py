@@ -2,14 +2,8 @@
 
 from __future__ import annotations
 
-import weakref
-
 from pyspark.sql import DataFrame, SparkSession
 
-# One reader per session and path: input tables are read-only during a run, so their
-# file listing and footers are resolved once instead of at every use in a plan.
-_READERS: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
-
 
 def table_path(folder: str, name: str) -> str:
     """Location of table ``name`` under ``folder``."""
@@ -17,9 +11,6 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<folder>/<name>.parquet`` (a file or a folder of parts)."""
-    path = table_path(folder, name)
-    readers = _READERS.setdefault(spark, {})
-    if path not in readers:
-        readers[path] = spark.read.parquet(path)
-    return readers[path]
+    """Read table ``name`` stored as ``<folder>/<name>.parquet`` (a file or a folder of parts).
+    Files are listed at every call, so files added since the last one are read too."""
+    return spark.read.parquet(table_path(folder, name))

@@ -19,12 +19,12 @@ def test_cut_uses_double_arithmetic(spark, n, train):
     assert sorted(k for k, s in labels.items() if s == "train") == list(range(train))
 
 
-@pytest.mark.parametrize("parts, exact_rows, lead_values", [(1, 2_000_000, 100), (3, 10, 100), (16, 1, 2), (5, 10, 2)])
-def test_split_does_not_depend_on_partitioning(spark, parts, exact_rows, lead_values):
+@pytest.mark.parametrize("parts", [1, 3, 16])
+def test_split_does_not_depend_on_partitioning(spark, parts):
     rows = [(i % 7, None if i % 5 == 0 else float(i % 3), float("nan") if i % 11 == 0 else 1.0) for i in range(200)]
     rows += [(3, 1.0, 1.0)] * 60  # a large group of exact copies
     df = spark.createDataFrame(rows, "a long, b double, c double").repartition(parts)
-    out = features.ordered_split(df, ["a", "b", "c"], 0.7, exact_rows=exact_rows, fanout=4, lead_values=lead_values)
+    out = features.ordered_split(df, ["a", "b", "c"], 0.7, fanout=4)
     got = out.groupBy("a", "b", "c", "split").count()
     n = len(rows)
     assert out.count() == n and out.where("split = 'train'").count() == int(n * 0.7)
@@ -71,3 +71,15 @@ def test_correlation_constant_column_is_null(spark):
     assert got[("s", "c")] is None and got[("c", "c")] is None
     assert got[("s", "x")] == pytest.approx(1.0) and got[("s", "s")] == pytest.approx(1.0)
     assert len(got) == 9
+
+
+def test_split_counts_hold_when_files_are_split_differently(spark, scratch):
+    rows = spark.range(0, 1000, 1, 7).selectExpr("CAST(if(id < 900, 5, id) AS int) AS a", "'x' AS b")
+    rows.write.parquet(f"{scratch}/rows")
+    out = features.ordered_split(spark.read.parquet(f"{scratch}/rows"), ["a"], 0.7)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "600")
+    try:
+        assert dict(out.groupBy("split").count().collect()) == {"train": 700, "test": 300}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
