@@ -59,7 +59,7 @@ def learn_weights(
     weights = [0.0] * FEATURES
     for row in counts:
         share = row.raw / raw
-        weights[row.feature] = math.log((row.trusted + prior * share) / (target + prior) / share)
+        weights[row.feature] = math.log((row.trusted + prior * share) / ((target + prior) * share))
     return weights
 
 
