@@ -19,8 +19,8 @@ LEAST_LANGUAGE_SCORE = 0.3
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that read like trusted ones."""
-    kept = queries.quality_verdicts(spark, folder, docs).where("kept").select("doc_id")
-    return docs.join(stored(kept, "kept"), "doc_id", "left_semi").select(docs.columns)
+    verdicts = stored(queries.quality_verdicts(spark, folder, docs).select("doc_id", "kept"), "verdicts")
+    return docs.join(verdicts.where("kept"), "doc_id", "left_semi").select(docs.columns)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -39,9 +39,10 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with secrets in their texts replaced by a mark."""
-    found = secret_ledger.scan_versions(docs, new_folder(docs, "secret-ledger")).where(F.size("secrets") > 0)
+    found = secret_ledger.scan_versions(docs, new_folder(docs, "secret-ledger"))
     text = secret_ledger.redacted("text", "secrets")
-    marked = docs.join(stored(found, "secrets"), "doc_id", "left").withColumn("text", text)
+    found = stored(found, "secrets").where(F.size("secrets") > 0)
+    marked = docs.join(found, "doc_id", "left").withColumn("text", text)
     return marked.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 

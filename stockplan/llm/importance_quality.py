@@ -105,6 +105,9 @@ def judge_documents(
     lie in repeated runs of three. Others are kept if the mean weight of their n-grams is
     ``least_score`` or more. Null and empty texts have counts of 0 and fail. Repeated rows are
     judged alike. ``weights`` and ``n`` belong together, see ``learn_weights``.
+
+    Store the result before you filter it: the planner would copy these expressions into the
+    filter, once for each use.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(
