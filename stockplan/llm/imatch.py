@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from stockplan.llm.tables import stored
 from stockplan.llm.words import plain_spaces, word_hashes
 
-# Each subset keeps one in so many words of the lexicon. Small subsets still match between
-# texts that share only a part of their words; large ones tell near copies apart.
-SUBSETS = (1, 2, 2, 4, 4, 8, 8, 16, 16, 32, 32, 64)
+# Each subset keeps one in so many words of the lexicon. Large subsets (small numbers) tell near
+# copies apart. Small ones hold only a few of a text's words, so they still match between texts
+# that share half of them; the longer the text, the smaller the subset that does so.
+SUBSETS = (1, 8, 16, 32, 64, 64, 64, 128, 128, 128, 256, 256, 256, 512, 512, 512)
 # Stands in every text and lexicon, so that each text has a row to count.
 _ALWAYS = 0
 
