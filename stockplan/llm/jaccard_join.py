@@ -8,6 +8,11 @@ gets a longer prefix and needs more matches before anything is verified.
 Texts with equal sets are one. Near copies are first compared with one text of their group, so a
 group of k copies takes about k comparisons. Only texts not connected by then are compared in
 pairs, so no link between groups is lost. Sizes are compared in whole numbers, without rounding.
+
+Many texts can share a passage and yet not be alike. A pair only becomes a candidate if its parity
+bits allow it: n-grams are dealt into slots, each with one bit that says whether it holds an odd
+number. Every slot whose bits differ has an n-gram that only one of the texts holds, so the count
+of these never exceeds the true difference and no alike pair is lost.
 """
 
 from __future__ import annotations
@@ -26,6 +31,8 @@ SLOTS = 1 << 19
 # Work of verifying one candidate, in prefix entries looked up.
 VERIFY_COST = 20
 MOST_MATCHES = 8
+# 64-bit words of parity bits for each text.
+PARITY_WORDS = 8
 
 _GENERATOR = np.random.Generator(np.random.PCG64(11))
 _BYTES = _GENERATOR.integers(0, 2**64, 256, np.uint64)
@@ -60,6 +67,13 @@ def shingles(text: str, n: int) -> np.ndarray:
     return np.unique(runs)
 
 
+def _parity(own: np.ndarray) -> np.ndarray:
+    """One bit per slot: whether an odd number of the n-grams falls into it."""
+    slots = (own >> np.uint64(32)) % np.uint64(64 * PARITY_WORDS)
+    odd = np.bincount(slots.astype(np.int64), minlength=64 * PARITY_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _count_slots(docs: DataFrame, n: int, text_col: str) -> np.ndarray:
     """How often the n-grams of each slot occur, over all texts."""
 
@@ -80,7 +94,8 @@ def _count_slots(docs: DataFrame, n: int, text_col: str) -> np.ndarray:
 
 
 def _sketches(docs: DataFrame, n: int, percent: int, counts: np.ndarray, id_col: str, text_col: str) -> DataFrame:
-    """Per text: set size, two sums that equal sets share, and its prefix, rarest first."""
+    """Per text: set size, two sums that equal sets share, its parity bits, and its prefix,
+    rarest first."""
 
     def setup():
         def sketch(texts: list[str]) -> tuple[list, ...]:
@@ -89,7 +104,7 @@ def _sketches(docs: DataFrame, n: int, percent: int, counts: np.ndarray, id_col:
                 own = shingles(text, n)
                 size = len(own)
                 if not size:
-                    rows.append((0, 0, 0, 0, 0, []))
+                    rows.append((0, 0, 0, 0, 0, [], []))
                     continue
                 common = counts[(own % np.uint64(SLOTS)).astype(np.int64)]
                 order = np.lexsort((own, common))
@@ -101,12 +116,12 @@ def _sketches(docs: DataFrame, n: int, percent: int, counts: np.ndarray, id_col:
                 needed = 1 + int(np.argmin(entries * (1 + VERIFY_COST / matches)))
                 prefix = own[order[: size - shared + needed]].view(np.int64)
                 sums = (own.sum(dtype=np.uint64), _mix(own + _STEP).sum(dtype=np.uint64))
-                rows.append((size, *(int(s.view(np.int64)) for s in sums), needed, size - shared + 1, prefix))
-            return tuple(zip(*rows)) if rows else ((),) * 6
+                rows.append((size, *(int(s.view(np.int64)) for s in sums), needed, size - shared + 1, _parity(own), prefix))
+            return tuple(zip(*rows)) if rows else ((),) * 7
 
         return sketch
 
-    columns = "n_shingles long, sum_a long, sum_b long, needed int, base int, prefix array<long>"
+    columns = "n_shingles long, sum_a long, sum_b long, needed int, base int, parity array<long>, prefix array<long>"
     return map_texts(docs, setup, columns, id_col, text_col)
 
 
@@ -172,8 +187,11 @@ def link_texts(
     # Entries of n-grams that occur in several groups as they are joined so far.
     open_entries = entries.drop("hub").join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = open_entries.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_entries = stored(open_entries.join(mixed.select("token"), "token", "left_semi"), "open-entries")
+    words = [f"parity_{i}" for i in range(PARITY_WORDS)]
+    parity = firsts.select("id", *[F.get("parity", F.lit(i)).alias(word) for i, word in enumerate(words)]).distinct()
+    open_entries = stored(open_entries.join(mixed.select("token"), "token", "left_semi").join(parity, "id"), "open-entries")
     a, b = open_entries.alias("a"), open_entries.alias("b")
+    apart = sum((F.bit_count(F.col(f"a.{word}").bitwiseXOR(F.col(f"b.{word}"))) for word in words), F.lit(0))
     needed = F.least("a.needed", "b.needed")
     alike = (
         (F.col("a.token") == F.col("b.token"))
@@ -181,6 +199,7 @@ def link_texts(
         & (F.col("a.component") != F.col("b.component"))
         & (100 * F.least("a.size", "b.size") >= percent * F.greatest("a.size", "b.size"))
         & (F.greatest("a.level", "b.level") <= needed)
+        & ((100 + percent) * apart <= (100 - percent) * (F.col("a.size") + F.col("b.size")))
     )
     matches = a.join(b, alike).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"), needed.alias("needed"))
     pairs = matches.groupBy("a", "b", "needed").agg(F.count("*").alias("n")).where("n >= needed").select("a", "b")

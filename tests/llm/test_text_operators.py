@@ -190,6 +190,15 @@ def test_linked_groups_equal_brute_force(spark):
     assert jaccard_join.link_texts(table(spark, [])).count() == 0
 
 
+def test_parity_bits_never_exceed_the_true_difference():
+    rng = np.random.default_rng(3)
+    for size in (1, 5, 80, 3000):
+        a = np.unique(rng.integers(0, 2**64, size, np.uint64))
+        b = np.unique(np.concatenate([a[: size // 2], rng.integers(0, 2**64, size // 3, np.uint64)]))
+        bits = jaccard_join._parity(a) ^ jaccard_join._parity(b)
+        assert sum(int(x).bit_count() for x in bits.view(np.uint64)) <= len(np.setxor1d(a, b))
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(1, 40).select((F.col("id") * 7 % 40).alias("a"), ((F.col("id") + 1) * 7 % 40).alias("b"))
     found = jaccard_join.connected_components(links)
