@@ -181,7 +181,7 @@ def all_null(cells: Column) -> Column:
 
 
 def read_workbooks(
-    spark, path: str, pattern: str = "*.xlsx", skip_first: int = 0, skip_last: int = 0
+    spark, path: str, pattern: str = "*.xls[xm]", skip_first: int = 0, skip_last: int = 0
 ) -> DataFrame:
     """Rows of every sheet of the workbooks under ``path`` (one task per file), leaving out
     the first ``skip_first`` and last ``skip_last`` sheets of each workbook."""
@@ -192,7 +192,7 @@ def read_workbooks(
     )
 
 
-def read_sheet(spark, path: str, sheet: str | int = 0, pattern: str = "*.xlsx") -> DataFrame:
+def read_sheet(spark, path: str, sheet: str | int = 0, pattern: str = "*.xls[xm]") -> DataFrame:
     """Rows of one sheet, by name or 0-based position, of every workbook under ``path``."""
     rows = read_workbooks(spark, path, pattern)
     pick = F.col("sheet") == F.lit(sheet) if isinstance(sheet, str) else F.col("sheet_idx") == F.lit(sheet)

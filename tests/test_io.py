@@ -187,3 +187,12 @@ def test_expansion_in_small_chunks_is_identical(spark):
     whole = archives.extract_archives(files, "gbk").collect()
     chunked = archives.extract_archives(files, "gbk", chunk_bytes=1).collect()
     assert sorted(whole, key=repr) == sorted(chunked, key=repr) and len(whole) == 4
+
+
+def test_workbooks_with_macros_are_read_by_default(spark, scratch):
+    book = _xlsx([("plan", [(1, [("A1", "inline", "sku")])])], [])
+    for name in ("a.xlsx", "b.xlsm", "c.txt"):
+        with open(os.path.join(scratch, name), "wb") as file:
+            file.write(book)
+    rows = workbooks.read_sheet(spark, scratch, "plan").collect()
+    assert sorted(os.path.basename(r.workbook) for r in rows) == ["a.xlsx", "b.xlsm"]
