@@ -12,7 +12,6 @@ from __future__ import annotations
 import re
 from array import array
 from hashlib import blake2b
-from operator import itemgetter
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -27,7 +26,6 @@ SPACE = "▁"
 # Stands for a written U+2581, which would otherwise decode as a space. No text holds it.
 _WRITTEN_SPACE = "\ud800"
 _STOPS = ".,!?;:"
-_weight = itemgetter(0)
 
 
 class Vocabulary:
@@ -43,8 +41,8 @@ class Vocabulary:
         self.pieces = {model.id_to_piece(i): (i, (2 + rank) ** (-1 / temperature)) for rank, i in enumerate(ranked)}
         self.byte_weight = (2 + len(ranked)) ** (-1 / temperature)
         self.longest = max(map(len, self.pieces))
-        # Beginnings of pieces that are no pieces themselves have no weight.
-        self.begins = {p[:n]: (0, 0.0) for p in self.pieces for n in range(1, len(p))} | self.pieces
+        # Endings of pieces that are no pieces themselves have no weight.
+        self.endings = {p[n:]: (0, 0.0) for p in self.pieces for n in range(1, len(p))} | self.pieces
         self.texts = {i: p.replace(SPACE, " ").encode() for p, (i, _) in self.pieces.items()}
         self.texts |= {i: bytes([b]) for b, i in self.bytes.items()}
         # Words end before a space or line end, and before a stop if no piece crosses there.
@@ -62,9 +60,9 @@ class Vocabulary:
 class _Lattices(dict):
     """Words to the last node of their lattice.
 
-    A node is a place in a word, and its edges are the pieces that end there. The edges of a
-    node stand together from ``first[node]`` on, heaviest first, each with the share of the
-    node's weight that it and those before it hold.
+    A node is a place in a word, and its edges are the pieces that end there. They stand
+    together, shortest piece first, up to ``last[node]``. ``below`` is the share of the node's
+    weight that the edges before an edge hold.
     """
 
     def __init__(self, vocabulary: Vocabulary):
@@ -74,63 +72,50 @@ class _Lattices(dict):
 
     def forget(self) -> None:
         self.clear()
-        self.first, self.share, self.piece, self.before = array("i"), array("f"), array("i"), array("i")
+        self.last, self.below, self.piece, self.before = array("i"), array("f"), array("i"), array("i")
 
     def __missing__(self, word: str) -> int:
         """Forward filtering: add the word's nodes, and weigh each by the ways that lead to it."""
-        begins, longest, size = self.vocabulary.begins.get, self.vocabulary.longest, len(word)
-        weights = [1.0] + [0.0] * size
-        edges: list[list] = [[] for _ in weights]  # by the place where a piece ends
-        for start in range(size):
-            weight = weights[start]
-            for end in range(start + 1, min(start + longest, size) + 1):
-                piece = begins(word[start:end])
+        vocabulary, longest = self.vocabulary, self.vocabulary.longest
+        ending, single = vocabulary.endings.get, vocabulary.pieces
+        weights, nodes = [1.0], [-1]
+        lasts, below, pieces, before = [], [], [], []
+        node, edge = len(self.last), len(self.piece) - 1
+        for end in range(1, len(word) + 1):
+            total, held = 0.0, []
+            if word[end - 1] not in single:  # written as bytes; all but the last have nodes of their own
+                character = SPACE if word[end - 1] == _WRITTEN_SPACE else word[end - 1]
+                *first, last = (vocabulary.bytes[b] for b in character.encode())
+                came = nodes[-1]
+                for byte in first:
+                    below.append(0.0)
+                    pieces.append(byte)
+                    before.append(came)
+                    lasts.append(edge + len(pieces))
+                    came, node = node, node + 1
+                held.append(0.0)
+                pieces.append(last)
+                before.append(came)
+                total = weights[-1] * vocabulary.byte_weight
+            for start in range(end - 1, max(end - longest, 0) - 1, -1):
+                piece = ending(word[start:end])
                 if piece is None:
                     break
-                if piece[1]:
-                    way = weight * piece[1]
-                    weights[end] += way
-                    edges[end].append((way, piece[0], start))
-            if word[start] not in self.vocabulary.pieces:  # written as bytes
-                way = weight * self.vocabulary.byte_weight
-                weights[start + 1] += way
-                edges[start + 1].append((way, None, start))
-            if weights[start + 1] < 1e-200:  # only the ratios of those still open count
-                for at in range(start + 1, min(start + longest, size) + 1):
-                    weights[at] *= 1e200
-                    edges[at] = [(way * 1e200, piece, before) for way, piece, before in edges[at]]
-        nodes, shares, pieces, before = [-1], [], [], []
-        firsts, node, edge = [], len(self.first), len(self.piece)
-        for end in range(1, size + 1):
-            own = edges[end]
-            if len(own) > 1:
-                own.sort(key=_weight, reverse=True)
-            last_bytes = {}
-            for way, piece, start in own:
-                if piece is None:  # all bytes but the last have nodes of their own
-                    character = SPACE if word[start] == _WRITTEN_SPACE else word[start]
-                    *first, last = (self.vocabulary.bytes[b] for b in character.encode())
-                    came = nodes[start]
-                    for byte in first:
-                        firsts.append(edge + len(pieces))
-                        shares.append(2.0)
-                        pieces.append(byte)
-                        before.append(came)
-                        came, node = node, node + 1
-                    last_bytes[start] = last, came
-            firsts.append(edge + len(pieces))
-            total, held = weights[end], 0.0
-            for way, piece, start in own:
-                held += way
-                shares.append(held / total)
-                piece, came = last_bytes[start] if piece is None else (piece, nodes[start])
-                pieces.append(piece)
-                before.append(came)
-            shares[-1] = 2.0  # above any random number, whatever rounding did
+                number, weight = piece
+                if weight:
+                    held.append(total)
+                    total += weights[start] * weight
+                    pieces.append(number)
+                    before.append(nodes[start])
+            below += [way / total for way in held] if len(held) > 1 else held
+            lasts.append(edge + len(pieces))
             nodes.append(node)
             node += 1
-        self.first.extend(firsts)
-        self.share.extend(shares)
+            weights.append(total)
+            if total < 1e-200:  # only the ratios of those still in reach count
+                weights[-longest:] = [weight * 1e200 for weight in weights[-longest:]]
+        self.last.extend(lasts)
+        self.below.extend(below)
         self.piece.extend(pieces)
         self.before.extend(before)
         self[word] = nodes[-1]
@@ -170,25 +155,27 @@ class Sampler:
     def _walk(self, node: np.ndarray, draw: np.ndarray, text: np.ndarray, n_texts: int) -> list[np.ndarray]:
         """Backward sampling of all words at once, one piece of each in a step."""
         lattices = self.lattices
-        first, share, piece, before = (np.frombuffer(x, x.typecode) for x in (lattices.first, lattices.share, lattices.piece, lattices.before))
-        word, steps = np.arange(len(node)), []
+        last, below, piece, before = (np.frombuffer(x, x.typecode) for x in (lattices.last, lattices.below, lattices.piece, lattices.before))
+        word, steps, sizes = np.arange(len(node)), [], np.zeros(len(node), np.int64)
         while len(word):
             draw = _mix(draw + np.uint64(0x9E3779B97F4A7C15))
-            edge, number = first[node], (draw >> np.uint64(40)) * np.float32(2.0**-24)
-            beyond = np.flatnonzero(number >= share[edge])
-            while len(beyond):
-                edge[beyond] += 1
-                beyond = beyond[number[beyond] >= share[edge[beyond]]]
+            edge, number = last[node], (draw >> np.uint64(40)) * np.float32(2.0**-24)
+            shorter = np.flatnonzero(number < below[edge])
+            while len(shorter):
+                edge[shorter] -= 1
+                shorter = shorter[number[shorter] < below[edge[shorter]]]
             steps.append((word, piece[edge]))
+            sizes[word] += 1
             node = before[edge]
             more = node >= 0
             word, node, draw = word[more], node[more], draw[more]
-        if not steps:
-            return [np.empty(0, np.int32)] * n_texts
-        words, pieces = (np.concatenate(x[::-1]) for x in zip(*steps))  # last step first: a word's pieces in order
-        order = np.argsort(words, kind="stable")
-        sizes = np.bincount(text[words], minlength=n_texts)
-        return np.split(pieces[order], np.cumsum(sizes)[:-1])
+        # A word's last piece was drawn first.
+        ends = np.cumsum(sizes)
+        pieces = np.empty(int(sizes.sum()), np.int32)
+        for back, (word, drawn) in enumerate(steps, 1):
+            pieces[ends[word] - back] = drawn
+        in_text = np.bincount(text, weights=sizes, minlength=n_texts).astype(np.int64)
+        return np.split(pieces, np.cumsum(in_text)[:-1])
 
 
 def sample_pieces(
