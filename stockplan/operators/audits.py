@@ -22,8 +22,8 @@ def zero_price_rows(listings: DataFrame) -> DataFrame:
     """Every listing day sold at price 0 (null and NaN excluded), newest first."""
     return (
         listings.where(F.col("price") == 0)
+        .orderBy(F.col("date").desc(), "sku", "asin", "country")  # a day's rows spread over several tasks
         .select("sku", "date", "units_ordered")
-        .orderBy(F.col("date").desc())
     )
 
 

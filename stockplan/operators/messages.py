@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,3 +69,20 @@ def publish(df: DataFrame, target: str, topic: str = "sql_update", queue: str =
     """Publish rows as messages into files partitioned by queue. A rerun replaces the whole
     folder, so nothing is published twice and no queue outlives its messages."""
     to_messages(df, topic, queue).write.mode("overwrite").partitionBy("queue").parquet(target)
+
+
+def announce(spark: SparkSession, target: str, table: str, source: str, as_of: dt.date | None, rows: int, queue: str = "main") -> None:
+    """Tell subscribers that ``table`` holds new data: one ``data_update`` message, which takes the
+    place of what is published at ``target``."""
+    body = {"message": "new data", "table": table, "source": source, "as_of": as_of and as_of.isoformat(), "rows": rows}
+    fields = [F.lit(value).alias(name) for name, value in body.items()]
+    message = spark.range(1).select(
+        F.col("id").alias("seq"),
+        F.lit(f"{table}-{as_of}").alias("msg_id"),
+        F.current_timestamp().cast("timestamp_ntz").alias("ts"),
+        F.lit(source).alias("module"),
+        F.lit(queue).alias("queue"),
+        F.lit("data_update").alias("topic"),
+        F.to_json(F.struct(*fields)).alias("body"),
+    )
+    message.write.mode("overwrite").partitionBy("queue").parquet(target)

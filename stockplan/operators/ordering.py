@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockplan.functions import nan_to_null
+
 
 def distinct_series(combined: DataFrame) -> DataFrame:
     """One row per forecast series (source, line_id, sku, site) with its months as a sorted
@@ -65,3 +67,35 @@ def order_plan(combined: DataFrame, position: DataFrame, period: dt.date) -> Dat
         (total * pred_ratio).alias("site_ordering"),
     )
 
+
+def parent_rollup(plan: DataFrame, links: DataFrame) -> DataFrame:
+    """What to order per parent SKU: ``skus`` planned, how many of them are ``unresolved``, and
+    ``order_qty``, the needs of the others times their pack multiples.
+
+    A SKU needs what its ``total_ordering`` lacks, counted once however many plan rows it has.
+    Without ``links`` (``sku``, ``p_sku``, ``ratio``) it is its own parent, in packs of one. It is
+    unresolved if its total is unknown or its links do not agree on one parent and one ratio.
+    """
+    needs = plan.groupBy("sku").agg(F.max("total_ordering").alias("total"))
+    ratio = nan_to_null(F.col("ratio"))
+    pairs = links.where(F.col("sku").isNotNull()).groupBy("sku", "p_sku").agg(F.min(ratio).alias("low"), F.max(ratio).alias("high"))
+    by_sku = Window.partitionBy("sku")  # one row for each parent of a SKU
+    pairs = pairs.select(
+        "sku",
+        "p_sku",
+        F.count(F.lit(1)).over(by_sku).alias("parents"),
+        F.min("low").over(by_sku).alias("low"),
+        F.max("high").over(by_sku).alias("high"),
+    )
+    agreed = (F.col("parents") == 1) & F.col("low").isNotNull() & (F.col("low") == F.col("high"))
+    known = F.col("total").isNotNull() & (F.col("parents").isNull() | agreed)
+    need = F.greatest(-F.col("total"), F.lit(0)) * F.coalesce("low", F.lit(1.0))
+    return (
+        needs.join(pairs, "sku", "left")
+        .groupBy(F.coalesce("p_sku", "sku").alias("p_sku"))
+        .agg(
+            F.count(F.lit(1)).alias("skus"),
+            F.count(F.when(~known, 1)).alias("unresolved"),
+            F.coalesce(F.sum(F.when(known, need)), F.lit(0.0)).alias("order_qty"),
+        )
+    )

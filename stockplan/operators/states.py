@@ -16,11 +16,13 @@ collects an entity's whole history.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+
 @dataclass(frozen=True)
 class Rule:
     rule_no: int
@@ -178,3 +180,102 @@ def replay_states(
         invalid.alias("invalid"),
         "last_ts",
     )
+
+
+def walk_cycle(
+    events: DataFrame,
+    name: str,
+    states: Sequence[str],
+    unless: str | None = None,
+    key: str = "po_id",
+    trigger: str = "trigger",
+    facts: str = "facts",
+) -> DataFrame:
+    """Each entity's place in a repeating cycle of ``states``, in which the trigger ``name`` always
+    leads to the next one unless the event's facts hold ``unless``. ``moves`` counts the steps
+    and ``laps`` the returns to the first state. Every step is alike, so counting them replaces a
+    replay, and the order of events does not matter."""
+    moved = F.col(trigger) == F.lit(name)
+    if unless is not None:
+        moved &= ~F.coalesce(F.array_contains(facts, F.lit(unless)), F.lit(False))
+    moves = events.groupBy(key).agg(F.count(F.when(moved, 1)).alias("moves"))
+    place = (F.col("moves") % len(states) + 1).cast("int")
+    return moves.select(
+        key,
+        F.element_at(F.array(*[F.lit(s) for s in states]), place).alias("state"),
+        "moves",
+        F.floor(F.col("moves") / len(states)).cast("long").alias("laps"),
+    )
+
+
+def state_history(
+    events: DataFrame,
+    machine: Machine,
+    passes: Sequence[tuple[str, str, Sequence[str]]] = (),
+    key: str = "po_id",
+    ts: str = "ts",
+    tiebreak: str = "event_id",
+    trigger: str = "trigger",
+    facts: str = "facts",
+    block: str = "day",
+) -> DataFrame:
+    """Every state that each entity entered: ``step`` from 1, ``state``, the event that entered it,
+    ``entered_at`` and ``left_at``. Events that change nothing add no row.
+
+    ``passes`` (trigger, source, states) take an entity through several states with one event,
+    where the machine has no rule for that trigger and source. The state at the start of each
+    day comes from composing the days before it; the days are then replayed in parallel.
+    """
+    passes = [p for p in passes if not any(r.trigger == p[0] and r.source in (p[1], "*") for r in machine.rules)]
+    names = list(dict.fromkeys([*machine.states, *[s for _, source, path in passes for s in (source, *path)]]))
+    extra = tuple(Rule(10**9 + i, name, source, path[-1], (), ()) for i, (name, source, path) in enumerate(passes))
+    machine = Machine(machine.rules + extra, tuple(names), machine.initial)
+    stepped = with_steps(events, machine, trigger, facts).withColumn("block_", F.date_trunc(block, F.col(ts)))
+    item = F.struct(F.col(ts).alias("ts"), F.col(tiebreak).alias("id"), "fn", F.col(trigger).alias("trigger"))
+    days = stepped.groupBy(F.col(key).alias("key_"), "block_").agg(F.array_sort(F.collect_list(item)).alias("items"))
+
+    of_block, of_ts, of_id = (stepped.schema[c].dataType.simpleString() for c in ("block_", ts, tiebreak))
+    start = F.lit(machine.index(machine.initial))
+
+    def scan(items: Column, first: Column, made: str, emit) -> Column:
+        """Follow the states through ``items`` and collect what ``emit(item, state)`` gives."""
+        return F.aggregate(
+            items,
+            F.struct(first.alias("state"), F.array().cast(f"array<{made}>").alias("out")),
+            lambda acc, x: F.struct(
+                F.element_at(x["fn"]["next"], acc["state"] + 1).alias("state"),
+                F.concat(acc["out"], emit(x, acc["state"])).alias("out"),
+            ),
+            lambda acc: acc["out"],
+        )
+
+    folded = days.select("key_", F.struct("block_", _fold(F.col("items"), len(names)).alias("fn")).alias("day"))
+    ordered = folded.groupBy("key_").agg(F.array_sort(F.collect_list("day")).alias("days"))
+    starts = scan(F.col("days"), start, f"struct<block:{of_block},start:int>", lambda x, s: F.array(F.struct(x["block_"].alias("block"), s.alias("start"))))
+    starts = ordered.select(F.col("key_").alias("of_key"), F.inline(starts))
+
+    def entered(x: Column, state: Column) -> Column:
+        after = F.element_at(x["fn"]["next"], state + 1)
+        path = F.when(after != state, F.array(after)).otherwise(F.array().cast("array<int>"))
+        for name, source, through in passes:
+            here = F.coalesce(x["trigger"] == F.lit(name), F.lit(False)) & (state == machine.index(source))
+            path = F.when(here, F.array(*[F.lit(machine.index(s)) for s in through])).otherwise(path)
+        return F.transform(path, lambda s: F.struct(x["ts"].alias("entered_at"), x["id"].alias("id"), s.alias("state")))
+
+    same_day = F.col("key_").eqNullSafe(F.col("of_key")) & F.col("block_").eqNullSafe(F.col("block"))
+    entries = scan(F.col("items"), F.col("start"), f"struct<entered_at:{of_ts},id:{of_id},state:int>", entered)
+    later = days.join(starts, same_day).select("key_", F.lit(1).alias("later"), "block_", F.posexplode(entries).alias("at", "entry"))
+    later = later.select("key_", "later", "block_", "at", "entry.*")
+    first = events.select(F.col(key).alias("key_")).distinct().select(
+        "key_", F.lit(0).alias("later"), F.lit(None).cast(of_block).alias("block_"), F.lit(0).alias("at"),
+        F.lit(None).cast(of_ts).alias("entered_at"), F.lit(None).cast(of_id).alias("id"), start.alias("state"),
+    )
+    in_order = Window.partitionBy("key_").orderBy("later", "block_", "at")
+    return first.unionByName(later).select(
+        F.col("key_").alias(key),
+        F.row_number().over(in_order).cast("long").alias("step"),
+        F.element_at(F.array(*[F.lit(s) for s in names]), F.col("state") + 1).alias("state"),
+        F.col("id").alias(tiebreak),
+        "entered_at",
+        F.lead("entered_at").over(in_order).alias("left_at"),
+    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -188,3 +189,17 @@ def stock_trend(measures: DataFrame, aliases: Sequence[tuple[str, str]], prefixe
     )
     prev = F.lag("storage").over(Window.partitionBy("p_sku", "site").orderBy("snapshot_date"))
     return pools.withColumn("change", F.col("storage") - prev)
+
+
+def stock_cover(summary: DataFrame, listings: DataFrame, as_of: dt.date, lag_days: int, months: int = 1) -> DataFrame:
+    """Per parent SKU and site of :func:`stock_summary`: how many days its pool lasts at the pace
+    of the last ``months`` before ``as_of``. The last ``lag_days``, whose sales are still being
+    loaded, do not count. ``cover_days`` is null without sales."""
+    since, until = F.add_months(F.lit(as_of), -months), F.date_sub(F.lit(as_of), lag_days)
+    recent = listings.where((F.col("date") > since) & (F.col("date") < until))
+    sold = recent.groupBy(F.col("sku").alias("ssku"), F.col("country").alias("site")).agg(F.sum("units_ordered").alias("units"))
+    pools = summary.join(sold, ["ssku", "site"], "left").groupBy("p_sku", "site").agg(
+        F.max("storage").alias("storage"), F.coalesce(F.sum("units"), F.lit(0)).cast("long").alias("units")
+    )
+    days = F.datediff(until, since) - 1
+    return pools.withColumn("cover_days", F.when(F.col("units") > 0, F.col("storage") * days / F.col("units")))

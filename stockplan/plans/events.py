@@ -11,7 +11,7 @@ from stockplan.session import job_path
 from stockplan.sources.tables import read_table, table_path
 from stockplan.streaming import sinks
 from stockplan.streaming.messages import subscribe
-from stockplan.streaming.states import track_states
+from stockplan.streaming.states import track_states, track_strictly
 
 
 def _stream_dirs(spark: SparkSession, name: str, source: str) -> tuple[str, str]:
@@ -95,6 +95,21 @@ def po_state_stream(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def po_strict_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchase-order states from a stream in which an invalid trigger halts its order."""
+    source = table_path(folder, "po_events")
+    out, checkpoint = _stream_dirs(spark, "po_strict", source)
+    sinks.run_changes(track_strictly(sinks.read_stream(spark, source), po_machine(spark, folder)), out, checkpoint)
+    return sinks.read_changes(
+        spark, out, ["po_id"], "po_id long, state string, applied long, halted_by long, halted_trigger string"
+    )
+
+
+def po_state_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every state each purchase order went through, with when it was entered and left."""
+    return st.state_history(read_table(spark, folder, "po_events"), po_machine(spark, folder), P.PO_PASSES)
+
+
 # Reference SQL (DuckDB).
 
 _SUBS = ", ".join(f"('{s}', '{t}')" for s, t in P.SUBSCRIPTIONS)

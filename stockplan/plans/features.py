@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from stockplan.functions import nan_to_null
 from stockplan.operators import features as feats
 from stockplan.operators import metrics, validation
+from stockplan.operators.common import months_from
 from stockplan.plans import params as P
 from stockplan.plans.demand import FORECAST_CTE, forecast_load
 from stockplan.plans.sql_common import nan_null
@@ -80,8 +81,10 @@ def forecast_rmspe_log(spark: SparkSession, folder: str) -> DataFrame:
 def forecast_accuracy_vs_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The consolidated forecast scored against actual monthly units per SKU and site."""
     forecast = forecast_load(spark, folder).where(F.col("site").isin(*P.SALES_COUNTRIES))
+    months = months_from(P.HORIZON_START, P.HORIZON_MONTHS + 1)
     actual = (
         read_table(spark, folder, "listing_days")
+        .where((F.col("date") >= F.lit(months[0])) & (F.col("date") < F.lit(months[-1])))
         .groupBy(F.col("sku"), F.col("country").alias("site"), F.trunc("date", "month").alias("month"))
         .agg(F.sum("units_ordered").alias("units"))
     )
@@ -252,3 +255,27 @@ def sales_regressor(spark: SparkSession, folder: str) -> DataFrame:
     from stockplan.operators.model import fit_and_score
 
     return fit_and_score(ordered_split(spark, folder))
+
+
+def seasonal_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Last year's sales as this year's forecast, scored: the baseline any sales model must beat."""
+    return metrics.seasonal_backtest(read_table(spark, folder, "listing_days"), P.BACKTEST_YEAR)
+
+
+SEASONAL_BACKTEST_SQL = f"""
+WITH monthly AS (
+  SELECT sku, country, CAST(date_trunc('month', date) AS DATE) AS month, coalesce(sum(units_ordered), 0) AS units
+  FROM listing_days GROUP BY ALL),
+actual AS (SELECT * FROM monthly WHERE year(month) = {P.BACKTEST_YEAR}),
+forecast AS (
+  SELECT sku, country, CAST(month + INTERVAL 1 YEAR AS DATE) AS month, units
+  FROM monthly WHERE year(month) = {P.BACKTEST_YEAR} - 1),
+pairs AS (
+  SELECT coalesce(a.country, f.country) AS country, coalesce(a.month, f.month) AS month,
+         coalesce(a.units, 0) AS y, coalesce(f.units, 0) AS yhat
+  FROM actual a FULL JOIN forecast f
+    ON a.sku IS NOT DISTINCT FROM f.sku AND a.country IS NOT DISTINCT FROM f.country AND a.month = f.month)
+SELECT country, month, count(*) AS n, CAST(sum(y) AS BIGINT) AS actual, CAST(sum(yhat) AS BIGINT) AS forecast,
+       sqrt(avg(CASE WHEN y = 0 THEN 0 ELSE ((y - yhat) / y) ** 2 END)) AS rmspe
+FROM pairs GROUP BY country, month
+"""

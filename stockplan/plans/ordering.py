@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockplan.operators import ordering as ops
 from stockplan.plans import params as P
-from stockplan.plans.demand import COMBINED_CTE, combined_forecast
+from stockplan.plans.demand import COMBINED_CTE, SKU_MAP_LOAD_SQL, combined_forecast, sku_map_load
 from stockplan.plans.stock import POSITION_CTE, stock_position
 from stockplan.session import job_path
 from stockplan.sources.writers import write_table
@@ -53,3 +53,26 @@ def order_plan(spark: SparkSession, folder: str) -> DataFrame:
     target = job_path(spark, "tables", "order_plan", folder)
     write_table(order_plan_frame(spark, folder), target)
     return spark.read.parquet(target)
+
+
+def parent_order_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """The period's order quantities per parent SKU in packs, for purchasing."""
+    return ops.parent_rollup(order_plan_frame(spark, folder), sku_map_load(spark, folder))
+
+
+PARENT_ORDER_ROLLUP_SQL = f"""
+WITH plan AS ({ORDER_PLAN_SQL}), links AS ({SKU_MAP_LOAD_SQL}),
+needs AS (SELECT sku, max(total_ordering) AS total FROM plan GROUP BY sku),
+agreement AS (
+  SELECT sku, count(DISTINCT p_sku) AS parents, count(DISTINCT ratio) FILTER (WHERE NOT isnan(ratio)) AS ratios,
+         min(ratio) FILTER (WHERE NOT isnan(ratio)) AS ratio
+  FROM links GROUP BY sku),
+parents AS (SELECT DISTINCT sku, p_sku FROM links),
+rated AS (
+  SELECT coalesce(p.p_sku, n.sku) AS p_sku, coalesce(a.ratio, 1) * greatest(-n.total, 0) AS qty,
+         n.total IS NOT NULL AND (a.sku IS NULL OR (a.parents = 1 AND a.ratios = 1)) AS known
+  FROM needs n LEFT JOIN parents p USING (sku) LEFT JOIN agreement a USING (sku))
+SELECT p_sku, count(*) AS skus, count(*) FILTER (WHERE NOT known) AS unresolved,
+       CAST(coalesce(sum(qty) FILTER (WHERE known), 0) AS DOUBLE) AS order_qty
+FROM rated GROUP BY p_sku
+"""

@@ -50,6 +50,7 @@ SALES_COUNTRY = "US"
 SETTLE_LAG_DAYS = 2
 RECORDS_TODAY = dt.date(2021, 6, 1)
 TRAIN_FRACTION = 0.7
+BACKTEST_YEAR = 2021
 TRAINING_CATEGORY = "string lights"
 WATCHLIST = ("FBA-HX9000001", " ZZ-NONE#")
 TOP_K_ZERO_PRICE = 50
@@ -66,6 +67,11 @@ SUBSCRIPTIONS = (
 DEFAULT_TOPIC = "sql_update"
 DEFAULT_QUEUE = "main"
 PO_INITIAL_STATE = "draft"
+# States that one event takes an order through where no rule is declared: (trigger, source, states).
+PO_PASSES = (
+    ("ship", "approved", ("ordered", "shipped")),
+    ("close", "shipped", ("received", "closed")),
+)
 
 # Declared ranges of the sales-model features, bounds inclusive.
 FEATURE_RANGES = (

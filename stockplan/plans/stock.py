@@ -177,3 +177,24 @@ SELECT p_sku, site, snapshot_date, storage,
        storage - lag(storage) OVER (PARTITION BY p_sku, site ORDER BY snapshot_date) AS change
 FROM pools
 """
+
+
+def stock_cover_days(spark: SparkSession, folder: str) -> DataFrame:
+    """How many days each parent SKU's stock at a site lasts at the last month's pace of sales."""
+    listings = read_table(spark, folder, "listing_days")
+    return ops.stock_cover(stock_summary(spark, folder), listings, P.STOCK_SNAPSHOT, P.SETTLE_LAG_DAYS)
+
+
+STOCK_COVER_DAYS_SQL = f"""
+WITH {SUMMARY_CTE},
+recent AS (
+  SELECT * FROM listing_days
+  WHERE date > DATE '{P.STOCK_SNAPSHOT}' - INTERVAL 1 MONTH
+    AND date < DATE '{P.STOCK_SNAPSHOT}' - INTERVAL {P.SETTLE_LAG_DAYS} DAY),
+covered AS (
+  SELECT s.p_sku, s.site, any_value(s.storage) AS storage,
+         CAST(coalesce(sum((SELECT sum(units_ordered) FROM recent r WHERE r.sku = s.ssku AND r.country = s.site)), 0)
+              AS BIGINT) AS units
+  FROM summary s GROUP BY s.p_sku, s.site)
+SELECT *, CASE WHEN units > 0 THEN storage * 27 / units END AS cover_days FROM covered
+"""

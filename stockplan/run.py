@@ -82,6 +82,12 @@ JOBS = {
     "module_latest_status_stream": events.module_latest_status_stream,
     "daily_units_stream": events.daily_units_stream,
     "po_state_stream": events.po_state_stream,
+    "po_state_history": events.po_state_history,
+    "po_strict_stream": events.po_strict_stream,
+    "daily_shortage_run": shortage.daily_shortage_run,
+    "parent_order_rollup": ordering.parent_order_rollup,
+    "stock_cover_days": stock.stock_cover_days,
+    "seasonal_backtest": features.seasonal_backtest,
 }
 
 

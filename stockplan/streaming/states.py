@@ -54,3 +54,47 @@ def track_states(
     return stepped.groupBy(key).applyInPandasWithState(
         update, out_schema, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
     )
+
+
+def track_strictly(
+    events: DataFrame,
+    machine: Machine,
+    key: str = "po_id",
+    order: str = "event_id",
+    trigger: str = "trigger",
+    facts: str = "facts",
+    on_invalid: str = "halt",
+) -> DataFrame:
+    """States tracked in order of arrival (``order``), in which an invalid trigger is never skipped.
+
+    With ``on_invalid='halt'`` it halts its entity: that event and all later ones are not applied,
+    and ``halted_by`` and ``halted_trigger`` name it. With ``'raise'`` the stream fails and names
+    the trigger and the state. ``applied`` counts the events before the halt. States and halts
+    are kept in the checkpoint, so a restart goes on from them.
+    """
+    if on_invalid not in ("halt", "raise"):
+        raise ValueError(f"on_invalid must be 'halt' or 'raise', not {on_invalid!r}")
+    names, start = list(machine.states), machine.index(machine.initial)
+    stepped = with_steps(events, machine, trigger, facts).select(
+        key, F.col(order).alias("id"), F.col(trigger).alias("name"), F.col("fn.next").alias("nxt"), F.col("fn.invalid").alias("inv")
+    )
+    out_schema = f"{key} long, state string, applied long, halted_by long, halted_trigger string"
+
+    def update(k: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        cur, applied, halted, by, name = state.get if state.exists else (start, 0, False, None, None)
+        arrived = pd.concat(list(batches), ignore_index=True).sort_values("id", kind="mergesort")
+        for event in arrived.itertuples(index=False) if not halted else ():
+            if event.inv[cur]:
+                if on_invalid == "raise":
+                    raise ValueError(f"invalid trigger {event.name!r} in state {names[cur]!r} of {key} {k[0]}")
+                halted, by, name = True, int(event.id), None if pd.isna(event.name) else event.name
+                break
+            cur, applied = int(event.nxt[cur]), applied + 1
+        state.update((cur, applied, halted, by, name))
+        yield pd.DataFrame(
+            {key: [k[0]], "state": [names[cur]], "applied": [applied], "halted_by": pd.array([by], "Int64"), "halted_trigger": [name]}
+        )
+
+    return stepped.groupBy(key).applyInPandasWithState(
+        update, out_schema, "state int, applied long, halted boolean, by long, name string", "update", GroupStateTimeout.NoTimeout
+    )

@@ -66,6 +66,9 @@ CASES = {
     "daily_units_stream": (events.daily_units_stream, sales.SKU_DAILY_UNITS_SQL),
     "stock_snapshot_trend": (stock.stock_snapshot_trend, stock.STOCK_SNAPSHOT_TREND_SQL),
     "late_load_audit": (sales.late_load_audit, sales.LATE_LOAD_AUDIT_SQL),
+    "parent_order_rollup": (ordering.parent_order_rollup, ordering.PARENT_ORDER_ROLLUP_SQL),
+    "stock_cover_days": (stock.stock_cover_days, stock.STOCK_COVER_DAYS_SQL),
+    "seasonal_backtest": (features.seasonal_backtest, features.SEASONAL_BACKTEST_SQL),
 }
 ORDERED = {"audit_zero_price_top", "feature_correlations"}
 
