@@ -18,6 +18,8 @@ of these never exceeds the true difference and no alike pair is lost.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -172,10 +174,14 @@ def link_texts(
     entries = firsts.select("id", "n_shingles", "needed", "base", F.posexplode("prefix").alias("at", "token"))
     level = F.greatest(F.lit(1), F.col("at") - F.col("base") + 2)  # matches needed before this entry counts
     entries = entries.select("id", F.col("n_shingles").cast("int").alias("size"), "needed", level.alias("level"), "token")
-    hubs = entries.groupBy("token").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
-    entries = stored(entries.join(hubs.select("token", "hub"), "token"), "entries")
-
-    enough = entries.groupBy("id", "needed").agg(F.count("*").alias("n")).where("n >= needed").select("id")
+    hubs = entries.groupBy("token").agg(F.min("id").alias("hub"), F.max("id").alias("last"), F.min("needed").alias("least"))
+    entries = stored(entries.join(hubs.where("hub < last").drop("last"), "token"), "entries")
+
+    # A pair needs as many matches as the less demanding of its texts. So a text can be in a pair
+    # that needs m only if m of its entries count there and have a text that is content with m.
+    counts_from = F.greatest("level", "least")
+    enough = [F.count_if(counts_from <= m) >= m for m in range(1, MOST_MATCHES + 1)]
+    enough = entries.groupBy("id").agg(reduce(or_, enough).alias("enough")).where("enough").select("id")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(enough, "id", "left_semi")
     sets = stored(map_texts(texts, lambda: lambda t: [[shingles(x, n).view(np.int64) for x in t]], "shingles array<long>", "id"), "sets")
 
@@ -185,7 +191,7 @@ def link_texts(
     joined = connected_components(star)
 
     # Entries of n-grams that occur in several groups as they are joined so far.
-    open_entries = entries.drop("hub").join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    open_entries = entries.drop("hub", "least").join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = open_entries.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     words = [f"parity_{i}" for i in range(PARITY_WORDS)]
     parity = firsts.select("id", *[F.get("parity", F.lit(i)).alias(word) for i, word in enumerate(words)]).distinct()

@@ -177,6 +177,8 @@ def test_linked_groups_equal_brute_force(spark):
                 copy[rng.randrange(len(copy))] = rng.choice(words)
             texts.append(" ".join(copy))
     texts += [None, "", " \n", "One two", "one TWO", texts[0].upper(), " ".join(words[:50]) + " tail", " ".join(words[:50])]
+    # Copies of a short text need more matches than the variant, whose own n-gram is rare.
+    texts += [" ".join(f"short{i}" for i in range(12))] * 12 + [" ".join(f"short{i}" for i in range(13))]
     low = [(t or "").lower().split() for t in texts]
     sets = [{tuple(w[i : i + 4]) for i in range(max(1, len(w) - 3))} if w else set() for w in low]
     group = list(range(len(texts)))
