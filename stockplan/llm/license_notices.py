@@ -89,12 +89,14 @@ class _Finder:
             while j < len(taken) and taken[j][0] < b:  # what exact matches hold is not searched again
                 free.append((a, taken[j][0]))
                 a, j = taken[j][1], j + 1
-            for low, high in [*free, (a, b)]:
-                while match := self.patterns[i].search(text, low, high):
-                    if match.end() == match.start():
-                        break
+            parts = [*free, (a, b)]
+            while parts:
+                low, high = parts.pop()
+                match = self.patterns[i].search(text, low, high) if high - low >= size - k else None
+                if match and match.end() > match.start():
                     yield i, sum(match.fuzzy_counts), match.start(), match.end()
-                    low = match.end()
+                    # It is the best match of this part, so there may be others on both sides.
+                    parts += [(low, match.start()), (match.end(), high)]
 
     def __call__(self, texts: list[str]) -> tuple[list, list]:
         counts, notices = [], []

@@ -41,6 +41,14 @@ def test_notices_are_found_exactly_and_misspelt(spark):
     assert license_notices.find_notices(table(spark, []), notices).count() == 0
 
 
+def test_each_misspelt_notice_in_a_row_is_found():
+    # Misspelt on purpose, for the test.
+    text = "genral public licence general public licence genral public license"
+    finder = license_notices._Finder((Notice("general public license", "gpl"),), 0.1)
+    _, [found] = finder([text])
+    assert [(m["errors"], m["word"]) for m in found] == [(2, 0), (1, 3), (1, 6)]
+
+
 def test_ledger_scans_contents_once_for_each_rule(spark, scratch):
     key = "password = 'hunter2hunter2'"
     docs = table(spark, [f"é {key}", f"é {key}", None, "", "token: token: abcdefgh", "AKIA" + "A" * 16])
