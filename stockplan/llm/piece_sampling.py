@@ -14,7 +14,9 @@ from array import array
 from hashlib import blake2b
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -201,20 +203,32 @@ def sample_pieces(
     return map_texts(docs, setup, "pieces array<int>", id_col, text_col, with_id=True)
 
 
-def decode_pieces(rows: DataFrame, model: str, id_col: str = "doc_id", pieces_col: str = "pieces") -> DataFrame:
-    """Per row: its id and ``text``, exactly as it was encoded (null texts as '')."""
+def decoded(pieces: Column | str, model: str) -> Column:
+    """The text of a column of pieces, exactly as it was encoded (null texts as '')."""
+
+    @F.arrow_udf("string")
+    def decode(rows: pa.Array) -> pa.Array:
+        parts = _piece_texts(model).take(rows.flatten())
+        sizes = pc.fill_null(pc.list_value_length(rows), 0).to_numpy(zero_copy_only=False)
+        ends = pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32())
+        joined = pc.binary_join(pa.ListArray.from_arrays(ends, parts), b"").cast("string")
+        # Encoding puts a space in front.
+        return pc.if_else(rows.is_valid(), pc.utf8_slice_codeunits(joined, 1), None)
 
-    @F.udf("string", useArrow=True)
-    def decode(pieces):
-        return _vocabulary(model).decode(pieces) if pieces is not None else None
+    return decode(pieces)
 
-    return rows.select(id_col, decode(pieces_col).alias("text"))
+
+def decode_pieces(rows: DataFrame, model: str, id_col: str = "doc_id", pieces_col: str = "pieces") -> DataFrame:
+    """Per row: its id and ``text``, exactly as it was encoded (null texts as '')."""
+    return rows.select(id_col, decoded(pieces_col, model).alias("text"))
 
 
-_VOCABULARIES: dict[str, Vocabulary] = {}
+_PIECE_TEXTS: dict[str, pa.Array] = {}
 
 
-def _vocabulary(model: str) -> Vocabulary:
-    if model not in _VOCABULARIES:
-        _VOCABULARIES[model] = Vocabulary(model)
-    return _VOCABULARIES[model]
+def _piece_texts(model: str) -> pa.Array:
+    """The bytes that each piece id stands for."""
+    if model not in _PIECE_TEXTS:
+        texts = Vocabulary(model).texts
+        _PIECE_TEXTS[model] = pa.array([texts.get(i) for i in range(max(texts) + 1)], pa.binary())
+    return _PIECE_TEXTS[model]

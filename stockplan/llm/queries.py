@@ -148,6 +148,13 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sampled_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """One sampled segmentation of each document, with the digest of its decoded text."""
+    """One sampled segmentation of each document, with the length and digest of its decoded text."""
     model = _tokenizer("piece_bpe_32k.model")
-    return piece_sampling.sample_pieces(read_table(spark, folder, "documents"), model, seed=17)
+    sampled = piece_sampling.sample_pieces(read_table(spark, folder, "documents"), model, seed=17)
+    rows = sampled.withColumn("decoded", piece_sampling.decoded("pieces", model))
+    return rows.select(
+        "doc_id",
+        "pieces",
+        F.char_length("decoded").cast("long").alias("decoded_chars"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from stockplan.llm import imatch, importance_quality, jaccard_join, language_id, license_notices, piece_sampling
+from stockplan.llm import imatch, importance_quality, jaccard_join, language_id, license_notices, piece_sampling, queries
 from stockplan.llm import secret_ledger, sequence_packing, shard_balance, warc_revisits
 from stockplan.llm.license_notices import Notice
 
@@ -226,6 +226,14 @@ def test_sampled_pieces_decode_to_the_text(spark, tokenizers_folder):
     assert first[1] != {r.doc_id: r.pieces for r in piece_sampling.sample_pieces(docs, model, seed=2).collect()}[1]
 
 
+def test_every_document_s_pieces_decode_to_its_text(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
+    text = F.coalesce("text", F.lit(""))
+    expected = docs.select("doc_id", F.char_length(text).cast("long"), F.sha2(text, 256)).collect()
+    found = queries.sampled_pieces(spark, f"{data_root}/sf0.001").drop("pieces").collect()
+    assert sorted(map(tuple, found)) == sorted(map(tuple, expected))
+
+
 def test_pieces_are_sampled_in_proportion(tokenizers_folder):
     vocabulary = piece_sampling.Vocabulary(os.path.join(tokenizers_folder, "piece_bpe_32k.model"))
     sampler = piece_sampling.Sampler(vocabulary, 0)
