@@ -152,6 +152,17 @@ def test_languages_are_told_apart_on_held_out_texts(spark, data_root):
     assert language_id.learn_profiles(nothing).languages == []
 
 
+def test_rare_languages_have_profiles_too(spark):
+    texts = [("the cat and the dog", "en")] * 1500 + [("zwölf große Boxkämpfer", "de"), ("quelques élèves français", "fr")]
+    docs = spark.createDataFrame([(None if i % 2 else 7, *row) for i, row in enumerate(texts)], "doc_id long, text string, lang string")
+    profiles = language_id.learn_profiles(docs)
+    assert profiles.languages == ["de", "en", "fr"]
+    for at_once in (1, 2, 3):
+        found = language_id.identify_languages(docs, profiles, at_once=at_once).collect()
+        assert Counter(r.lang_pred for r in found) == {"en": 1500, "de": 1, "fr": 1}
+        assert all(r.score > 0.99 for r in found)
+
+
 def test_packed_ids_are_the_tokenizer_s(spark, tokenizers_folder):
     path = os.path.join(tokenizers_folder, "word_bpe_49k.json")
     texts = ["It's 3 o'clock, NAÏVE Été!", "Σίσυφος é x y <|endoftext|> z.", None, "", "word " * 500, "ÀÉ.. 世界,"]
