@@ -20,6 +20,8 @@ from stockplan.llm.words import plain_spaces, word_hashes
 # copies apart. Small ones hold only a few of a text's words, so they still match between texts
 # that share half of them; the longer the text, the smaller the subset that does so.
 SUBSETS = (1, 8, 16, 32, 64, 64, 64, 128, 128, 128, 256, 256, 256, 512, 512, 512)
+# Repeated contents up to this number are sent to every task; more are joined by a shuffle.
+MOST_SENT = 500_000
 # Stands in every text and lexicon, so that each text has a row to count.
 _ALWAYS = 0
 
@@ -29,15 +31,24 @@ def _terms(text: str) -> Column:
 
 
 def learn_lexicon(docs: DataFrame, least_share: float = 0.001, most_share: float = 0.05, text_col: str = "text") -> DataFrame:
-    """Hashes of the words (``term``) that occur in ``least_share`` to ``most_share`` of the rows.
+    """Hashes of the words (``term``) that occur in ``least_share`` to ``most_share`` of the
+    distinct texts.
 
-    All rows count. A text of w distinct words can bring at most w / ``least_share`` words over
-    the lower limit, averaged over the texts, so the lexicon has a bounded size whatever the
-    number of texts, and may be broadcast.
+    Copies of a text count once, so a large group of them keeps its words in the band. A text of w
+    distinct words can bring at most w / ``least_share`` words over the lower limit, averaged over
+    the texts, so the lexicon has a bounded size whatever the number of texts, and may be broadcast.
     """
-    rows = docs.count()
-    counts = docs.select(F.explode(_terms(text_col)).alias("term")).groupBy("term").agg(F.count("*").alias("n"))
-    band = counts.where((F.col("n") >= max(2, least_share * rows)) & (F.col("n") <= most_share * rows))
+    content = F.xxhash64(F.coalesce(text_col, F.lit("")))
+    repeated = docs.groupBy(content.alias("content")).agg(F.count("*").alias("copies")).where("copies > 1")
+    repeated = stored(repeated, "repeated-texts")
+    groups, copies = repeated.agg(F.count("*"), F.coalesce(F.sum("copies"), F.lit(0))).first()
+    texts = docs.count() - copies + groups
+    # Each copy counts as its part of one text, which moves no text to another machine.
+    shares = F.broadcast(repeated) if groups <= MOST_SENT else repeated
+    rows = docs.select(_terms(text_col).alias("terms"), content.alias("content")).join(shares, "content", "left")
+    rows = rows.select(F.explode("terms").alias("term"), (1 / F.coalesce("copies", F.lit(1))).alias("share"))
+    counts = rows.groupBy("term").agg(F.round(F.sum("share")).cast("long").alias("n"))
+    band = counts.where((F.col("n") >= max(2, least_share * texts)) & (F.col("n") <= most_share * texts))
     always = docs.sparkSession.range(1).select(F.lit(_ALWAYS).cast("long").alias("term"))
     return stored(band.select("term").union(always), "lexicon")
 
@@ -46,22 +57,24 @@ def fingerprint_texts(texts: DataFrame, lexicon: DataFrame, keys: Sequence[str],
     """``keys`` and ``hashes`` for each distinct combination of keys in ``texts``.
 
     ``hashes`` has one number for each subset of the lexicon, null where the text has no word of
-    the subset. A text without any word of the lexicon is hashed over all its words, in the
-    first place alone. Null texts count as empty. Texts of equal words have equal hashes.
+    the subset. In a text without any word of the lexicon all words count, by the same subsets.
+    Null texts count as empty; an empty text has the first hash alone. Texts of equal words have equal hashes.
     """
     rows = texts.select(*keys, _terms(text_col).alias("terms_"))
-    # In a step of its own, else it would be worked out again for each word.
-    rows = rows.withColumn("whole_", F.xxhash64(F.sort_array("terms_")))
-    rows = rows.select(*keys, "whole_", F.explode(F.concat("terms_", F.array(F.lit(_ALWAYS).cast("long")))).alias("term"))
-    found = rows.join(F.broadcast(lexicon), "term").groupBy(*keys, "whole_").agg(F.collect_list("term").alias("found_"))
-    found = found.withColumn("sorted_", F.sort_array(F.array_remove("found_", _ALWAYS)))
+    rows = rows.select(*keys, "terms_", F.explode(F.concat("terms_", F.array(F.lit(_ALWAYS).cast("long")))).alias("term"))
+    # One row of each text carries all its words, for texts that have none in the lexicon.
+    rows = rows.withColumn("terms_", F.when(F.col("term") == _ALWAYS, F.col("terms_")))
+    found = rows.join(F.broadcast(lexicon), "term").groupBy(*keys)
+    found = found.agg(F.collect_list("term").alias("found_"), F.first("terms_", ignorenulls=True).alias("terms_"))
+    found = found.withColumn("found_", F.array_remove("found_", _ALWAYS))
+    found = found.withColumn("sorted_", F.sort_array(F.when(F.size("found_") > 0, F.col("found_")).otherwise(F.col("terms_"))))
 
     def subset(i: int, one_in: int) -> Column:
         kept = F.filter("sorted_", lambda t: F.pmod(F.xxhash64(t, F.lit(i)), F.lit(one_in)) == 0) if one_in > 1 else F.col("sorted_")
         return F.transform(F.array(kept), lambda own: F.when(F.size(own) > 0, F.xxhash64(own)))[0]
 
     hashes = [subset(i, one_in) for i, one_in in enumerate(SUBSETS)]
-    first = F.coalesce(hashes[0], F.col("whole_"))
+    first = F.coalesce(hashes[0], F.xxhash64("sorted_"))
     return found.select(*keys, F.array(first, *hashes[1:]).alias("hashes"))
 
 

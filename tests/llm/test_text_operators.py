@@ -87,6 +87,24 @@ def test_fingerprints_are_equal_for_equal_texts(spark):
     assert imatch.fingerprint_texts(empty, imatch.learn_lexicon(empty), ["doc_id"]).count() == 0
 
 
+def test_a_large_group_of_copies_keeps_its_words_in_the_lexicon(spark):
+    rng = random.Random(5)
+    texts = [" ".join(rng.choices([f"w{i}" for i in range(400)], k=60)) for _ in range(60)]
+    docs = table(spark, texts)
+    copied = table(spark, texts + texts[:1] * 90)
+    lexicons = [imatch.learn_lexicon(d, least_share=0.02, most_share=0.5) for d in (docs, copied)]
+    assert {r.term for r in lexicons[0].collect()} == {r.term for r in lexicons[1].collect()}
+
+
+def test_texts_without_a_word_of_the_lexicon_match_after_an_edit(spark):
+    words = [f"rare{i}" for i in range(300)]
+    docs = table(spark, [" ".join(words), " ".join([*words[:-1], "edited"])])
+    nothing = imatch.learn_lexicon(docs.limit(0))
+    first, second = [r.hashes for r in imatch.fingerprint_texts(docs, nothing, ["doc_id"]).orderBy("doc_id").collect()]
+    pair = spark.createDataFrame([(first, second)], "a array<long>, b array<long>")
+    assert 0.5 < pair.select(imatch.likeness(F.col("a"), F.col("b"))).first()[0] < 1
+
+
 def test_shards_are_near_equal_and_slots_have_no_gaps(spark):
     rng = random.Random(2)
     rows = [(i, f"g{i % 300}", rng.randint(1, 5000)) for i in range(900)]
