@@ -1,6 +1,6 @@
 """Keep documents that read more like trusted text than like the raw corpus.
 
-Word n-grams are hashed into a fixed number of features. The trusted documents and the whole
+Words and pairs of words are hashed into a fixed number of features. The trusted documents and the whole
 corpus each give a multinomial distribution over them, and a document's score is the mean
 logarithm of the ratio between the two. Everything is a Spark expression; the model is one
 number for each feature, however large the corpus is.
@@ -13,23 +13,27 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockplan.llm.words import ngrams, plain_spaces, spaced_words, word_hashes
+from stockplan.llm.words import ngrams, plain_spaces, word_hashes
 
 FEATURES = 8192
 # A document must score at least this.
-LEAST_SCORE = -0.09
+LEAST_SCORE = -0.03
 
 
 def feature(ngram: Column) -> Column:
     return F.pmod(ngram, F.lit(FEATURES)).cast("int")
 
 
+def _runs_up_to(hashes: str, n: int) -> Column:
+    return F.concat(*[ngrams(hashes, k) for k in range(1, n + 1)])
+
+
 def learn_weights(
     docs: DataFrame,
     trusted: DataFrame,
     most_trusted: int = 20_000,
-    prior: float = 200_000,
-    n: int = 1,
+    prior: float = 1.0,
+    n: int = 2,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> list[float]:
@@ -37,19 +41,16 @@ def learn_weights(
 
     ``trusted`` has the ids of trusted documents; if there are more than ``most_trusted``, those
     with the smallest hashes stand for them. The corpus distribution counts every document.
-    The trusted distribution starts from ``prior`` n-grams spread like the corpus, so little
-    trusted text moves the weights little, and without any they are all 0.
+    N-grams are all runs of 1 to ``n`` words. For each trusted n-gram, ``prior`` more are spread
+    like the corpus, so no weight is below log(prior / (1 + prior)) and a score means the same
+    for tables of any size. Without trusted text all weights are 0.
     """
     ids = trusted.select(F.col(id_col).alias("trusted")).dropna().distinct()
     chosen = F.broadcast(ids.orderBy(F.xxhash64("trusted"), "trusted").limit(most_trusted))
     rows = docs.select(F.col(id_col).alias("id"), plain_spaces(F.col(text_col)).alias("spaced"))
     marked = rows.join(chosen, F.col("id") == F.col("trusted"), "left").withColumn("trusted", F.col("trusted").isNotNull().cast("long"))
-    if n == 1:  # words are hashed after they are parted into rows, which is faster
-        found = marked.select("trusted", F.explode(spaced_words(F.col("spaced"))).alias("word"))
-        found = found.select("trusted", F.xxhash64("word").alias("ngram"))
-    else:
-        found = marked.select("trusted", word_hashes(F.col("spaced")).alias("hashes"))
-        found = found.select("trusted", F.explode(ngrams("hashes", n)).alias("ngram"))
+    found = marked.select("trusted", word_hashes(F.col("spaced")).alias("hashes"))
+    found = found.select("trusted", F.explode(_runs_up_to("hashes", n)).alias("ngram"))
     counts = (
         found.groupBy(feature(F.col("ngram")).alias("feature"))
         .agg(F.count("*").alias("raw"), F.sum("trusted").alias("trusted"))
@@ -57,9 +58,9 @@ def learn_weights(
     )
     raw, target = sum(r.raw for r in counts), sum(r.trusted for r in counts)
     weights = [0.0] * FEATURES
-    for row in counts:
-        share = row.raw / raw
-        weights[row.feature] = math.log((row.trusted + prior * share) / ((target + prior) * share))
+    for row in counts if target else []:
+        ratio = (row.trusted / target) / (row.raw / raw)
+        weights[row.feature] = math.log((ratio + prior) / (1 + prior))
     return weights
 
 
@@ -94,7 +95,7 @@ def judge_documents(
     docs: DataFrame,
     weights: list[float],
     least_score: float = LEAST_SCORE,
-    n: int = 1,
+    n: int = 2,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -127,7 +128,7 @@ def judge_documents(
         "*",
         F.size("hashes_").cast("long").alias("n_words"),
         ngrams("hashes_", 3).alias("runs_"),
-        ngrams("hashes_", n).alias("grams_"),
+        _runs_up_to("hashes_", n).alias("grams_"),
     )
     table = F.lit(weights)
     total = F.aggregate("grams_", F.lit(0.0), lambda sum_, gram: sum_ + F.get(table, feature(gram)))

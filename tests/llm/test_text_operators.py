@@ -146,7 +146,7 @@ def test_quality_counts_and_verdicts(spark):
     texts = [*good, *bad, "a b c a b c a\n\nx #y\nx #y\n \x0b", None, "", "q " * 400]
     docs = table(spark, texts)
     trusted = docs.where("doc_id < 60").select("doc_id")
-    weights = importance_quality.learn_weights(docs, trusted, prior=100)
+    weights = importance_quality.learn_weights(docs, trusted)
     rows = {r.doc_id: r for r in importance_quality.judge_documents(docs, weights).collect()}
     assert all(rows[i].kept for i in range(60)) and not any(rows[i].kept for i in range(60, 80))
     r = rows[80]
@@ -157,6 +157,19 @@ def test_quality_counts_and_verdicts(spark):
     assert importance_quality.learn_weights(table(spark, []), trusted) == [0.0] * importance_quality.FEATURES
 
 
+def test_quality_depends_on_word_order_and_not_on_table_size(spark):
+    rng = random.Random(6)
+    words = [f"w{i}" for i in range(200)]
+    ordered = [" ".join(words[i:] + words[:i]) for i in range(40)]
+    scrambled = [" ".join(rng.sample(words, 200)) for _ in range(40)]
+    docs = table(spark, ordered + scrambled)
+    weights = importance_quality.learn_weights(docs, docs.where("doc_id < 40"))
+    scores = {r.doc_id: r.score for r in importance_quality.judge_documents(docs, weights).collect()}
+    assert min(scores[i] for i in range(40)) > max(scores[i] for i in range(40, 80))
+    larger = table(spark, (ordered + scrambled) * 5)
+    assert importance_quality.learn_weights(larger, larger.where("doc_id % 80 < 40")) == pytest.approx(weights)
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
