@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockplan.llm import jaccard_join, language_id, queries, secret_ledger
+from stockplan.llm import importance_quality, jaccard_join, language_id, queries, secret_ledger
 from stockplan.llm.tables import new_folder, stored
 from stockplan.sources.tables import read_table
 
@@ -17,32 +17,39 @@ from stockplan.sources.tables import read_table
 LEAST_LANGUAGE_SCORE = 0.3
 
 
+def whole_rows(docs: DataFrame) -> DataFrame:
+    """Each document as one value beside its text. Decisions are made on the row itself, as ids
+    may be null or repeated."""
+    return docs.select(F.struct(*docs.columns).alias("row"), "text")
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that read like trusted ones."""
-    verdicts = stored(queries.quality_verdicts(spark, folder, docs).select("doc_id", "kept"), "verdicts")
-    return docs.join(verdicts.where("kept"), "doc_id", "left_semi").select(docs.columns)
+    weights = queries.quality_weights(spark, folder, docs)
+    verdicts = importance_quality.judge_documents(whole_rows(docs), weights, id_col="row").select("row", "kept")
+    return stored(verdicts, "verdicts").where("kept").select("row.*")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in a language of the corpus."""
-    found = language_id.identify_languages(docs, language_id.learn_profiles(docs))
+    found = language_id.identify_languages(whole_rows(docs), language_id.learn_profiles(docs), id_col="row")
     known = (F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
-    return docs.join(stored(found.where(known).select("doc_id"), "kept"), "doc_id", "left_semi").select(docs.columns)
+    return found.where(known).select("row.*")
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies, that with the smallest id."""
-    groups = jaccard_join.link_texts(docs)
-    firsts = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(stored(firsts, "kept"), "doc_id", "left_semi").select(docs.columns)
+    rows = stored(docs.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = jaccard_join.link_texts(rows, id_col="row").join(rows.select("row", "doc_id"), "row")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    firsts = groups.groupBy("component_id").agg(F.min_by("row", order).alias("row")).select("row")
+    return rows.join(stored(firsts, "kept"), "row", "left_semi").select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with secrets in their texts replaced by a mark."""
-    found = secret_ledger.scan_versions(docs, new_folder(docs, "secret-ledger"))
-    text = secret_ledger.redacted("text", "secrets")
-    found = stored(found, "secrets").where(F.size("secrets") > 0)
-    marked = docs.join(found, "doc_id", "left").withColumn("text", text)
+    found = secret_ledger.scan_versions(whole_rows(docs), new_folder(docs, "secret-ledger"), id_col="row")
+    marked = found.select("row.*", "secrets").withColumn("text", secret_ledger.redacted("text", "secrets"))
     return marked.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 

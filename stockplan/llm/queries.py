@@ -114,11 +114,16 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
-def quality_verdicts(spark: SparkSession, folder: str, docs: DataFrame | None = None) -> DataFrame:
-    """Whether each document reads like those that were labelled good and not toxic."""
-    docs = read_table(spark, folder, "documents") if docs is None else docs
+def quality_weights(spark: SparkSession, folder: str, docs: DataFrame) -> list[float]:
+    """What tells documents that were labelled good and not toxic from all others."""
     trusted = read_table(spark, folder, "labels").where("quality = 1 AND toxic = 0")
-    return importance_quality.judge_documents(docs, importance_quality.learn_weights(docs, trusted))
+    return importance_quality.learn_weights(docs, trusted)
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document reads like those that were labelled good and not toxic."""
+    docs = read_table(spark, folder, "documents")
+    return importance_quality.judge_documents(docs, quality_weights(spark, folder, docs))
 
 
 def held_out(id_col: str = "doc_id") -> Column:
