@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockplan.llm import importance_quality, jaccard_join, language_id, license_notices, piece_sampling
+from stockplan.llm import importance_quality, jaccard_join, language_id, license_notices, line_runs, piece_sampling
 from stockplan.llm import secret_ledger, sequence_packing, shard_balance, warc_revisits
 from stockplan.llm.license_notices import Notice
 from stockplan.llm.tables import new_folder, stored
@@ -163,3 +163,12 @@ def sampled_pieces(spark: SparkSession, folder: str) -> DataFrame:
         F.char_length("decoded").cast("long").alias("decoded_chars"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def unrepeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines each document loses because a later one of at least five holds them too."""
+    docs = read_table(spark, folder, "documents")
+    known = new_folder(docs, "line-runs")
+    line_runs.add_documents(docs, known, runs=line_runs.FANOUT)
+    left = line_runs.drop_repeated_lines(docs, known)
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
