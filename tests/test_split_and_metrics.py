@@ -19,12 +19,13 @@ def test_cut_uses_double_arithmetic(spark, n, train):
     assert sorted(k for k, s in labels.items() if s == "train") == list(range(train))
 
 
-@pytest.mark.parametrize("parts", [1, 3, 16])
-def test_split_does_not_depend_on_partitioning(spark, parts):
+@pytest.mark.parametrize("parts, sample", [(1, 10), (3, 3), (16, 50), (3, 10_000)])
+def test_split_does_not_depend_on_partitioning(spark, monkeypatch, parts, sample):
+    monkeypatch.setattr(features, "_SAMPLE", sample)
     rows = [(i % 7, None if i % 5 == 0 else float(i % 3), float("nan") if i % 11 == 0 else 1.0) for i in range(200)]
     rows += [(3, 1.0, 1.0)] * 60  # a large group of exact copies
     df = spark.createDataFrame(rows, "a long, b double, c double").repartition(parts)
-    out = features.ordered_split(df, ["a", "b", "c"], 0.7, fanout=4)
+    out = features.ordered_split(df, ["a", "b", "c"], 0.7)
     got = out.groupBy("a", "b", "c", "split").count()
     n = len(rows)
     assert out.count() == n and out.where("split = 'train'").count() == int(n * 0.7)
