@@ -7,40 +7,25 @@ first candidate whose ``conditions`` all hold and whose ``unless`` all fail fire
 ``dest`` ``=`` or null keeps the state, any other dest becomes the state; if none fires
 the state stays. Guards are names looked up in the event's ``facts`` array.
 
-Because the state set is finite, each event is a function from state to (next state,
-invalid count), computed as two arrays by native expressions. Functions compose, so a
-history is replayed by composing the functions of its events in order. Composition runs
-in two levels — per entity and day, then per entity over its days — so no single group
-collects an entity's whole history.
+Because the state set is finite, each event is a function from state to next state, looked up once
+for each distinct trigger and facts. Functions compose, so a history is cut into parts that are
+composed in parallel wherever its events lie, and only the parts come together for each entity.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructField, StructType
 
-
-@dataclass(frozen=True)
-class Rule:
-    rule_no: int
-    trigger: str
-    source: str
-    dest: str | None
-    conditions: tuple[str, ...]
-    unless: tuple[str, ...]
-
-
-@dataclass(frozen=True)
-class Machine:
-    rules: tuple[Rule, ...]
-    states: tuple[str, ...]
-    initial: str
-
-    def index(self, state: str) -> int:
-        return self.states.index(state)
+from stockplan.operators.steps import GUARDED, INVALID, Machine, Moves, Rule, SharedLog, step_codes, what_happened, with_steps
+from stockplan.session import shared_root
 
 
 def compile_rules(rules: DataFrame, initial: str) -> Machine:
@@ -53,12 +38,8 @@ def compile_rules(rules: DataFrame, initial: str) -> Machine:
         )
         for r in rules.orderBy("rule_no").collect()
     )
-    states = [initial]
-    for r in parsed:
-        for s in (r.source, r.dest):
-            if s is not None and s not in ("*", "=") and s not in states:
-                states.append(s)
-    return Machine(parsed, tuple(states), initial)
+    named = [s for r in parsed for s in (r.source, r.dest) if s not in (None, "*", "=")]
+    return Machine(parsed, tuple(dict.fromkeys([initial, *named])), initial)
 
 
 def with_goto_triggers(machine: Machine, prefix: str = "to_") -> Machine:
@@ -70,41 +51,6 @@ def with_goto_triggers(machine: Machine, prefix: str = "to_") -> Machine:
     return Machine(machine.rules + extra, machine.states, machine.initial)
 
 
-def _fires(rule: Rule, facts: Column) -> Column:
-    cond = F.lit(True)
-    for c in rule.conditions:
-        cond = cond & F.array_contains(facts, F.lit(c))
-    for u in rule.unless:
-        cond = cond & ~F.array_contains(facts, F.lit(u))
-    return cond
-
-
-def step_columns(machine: Machine, trigger: Column, facts: Column) -> tuple[Column, Column]:
-    """Per event, ``next`` and ``invalid`` arrays indexed by state number."""
-    facts = F.coalesce(facts, F.array().cast("array<string>"))
-    triggers = sorted({r.trigger for r in machine.rules})
-    nexts, invalids = [], []
-    for i, state in enumerate(machine.states):
-        nxt, inv = None, None
-        for t in triggers:
-            cands = [r for r in machine.rules if r.trigger == t and r.source in (state, "*")]
-            if cands:
-                out = None
-                for r in cands:
-                    dest = i if r.dest in (None, "=") else machine.index(r.dest)
-                    cond = _fires(r, facts)
-                    out = F.when(cond, F.lit(dest)) if out is None else out.when(cond, F.lit(dest))
-                t_next, t_inv = out.otherwise(F.lit(i)), F.lit(0)
-            else:
-                t_next, t_inv = F.lit(i), F.lit(1)
-            hit = trigger == F.lit(t)
-            nxt = F.when(hit, t_next) if nxt is None else nxt.when(hit, t_next)
-            inv = F.when(hit, t_inv) if inv is None else inv.when(hit, t_inv)
-        nexts.append(F.lit(i) if nxt is None else nxt.otherwise(F.lit(i)))
-        invalids.append(F.lit(1) if inv is None else inv.otherwise(F.lit(1)))
-    return F.array(*nexts), F.array(*invalids)
-
-
 def _compose(first: Column, then: Column, n: int) -> Column:
     """Function ``then ∘ first`` over states 0..n-1, each a struct of next/invalid arrays."""
     idx = F.sequence(F.lit(0), F.lit(n - 1))
@@ -131,10 +77,12 @@ def _fold(items: Column, n: int) -> Column:
     return F.aggregate(items, _identity(n), lambda acc, x: _compose(acc, x["fn"], n))
 
 
-def with_steps(events: DataFrame, machine: Machine, trigger: str = "trigger", facts: str = "facts") -> DataFrame:
-    """Add each event's step function as ``fn`` (struct of ``next`` and ``invalid`` arrays)."""
-    nxt, inv = step_columns(machine, F.col(trigger), F.col(facts))
-    return events.withColumn("fn", F.struct(nxt.alias("next"), inv.alias("invalid")))
+def _made(part: pa.Array, moves: Moves, **others: np.ndarray | pa.Array) -> pa.RecordBatch:
+    """One row for each entity in ``part``: what a stretch of its history does."""
+    n = moves.after.shape[1]
+    lists = [pa.ListArray.from_arrays(np.arange(len(part) + 1, dtype=np.int32) * n, x.ravel()) for x in (moves.after, moves.count)]
+    place = pa.array(np.full(len(part), TaskContext.get().partitionId()), pa.int32())
+    return pa.RecordBatch.from_arrays([part, place, *lists, *others.values()], names=["key", "place", "next", "count", *others])
 
 
 def replay_states(
@@ -145,43 +93,154 @@ def replay_states(
     tiebreak: str = "event_id",
     trigger: str = "trigger",
     facts: str = "facts",
-    block: str = "day",
     on_invalid: str = "skip",
 ) -> DataFrame:
     """Each entity's state after its events in ``(ts, tiebreak)`` order: ``state``, ``events``,
     ``invalid`` (events with no candidate rule, skipped) and ``last_ts``. With
-    ``on_invalid='raise'`` the job fails instead when any entity had an invalid event."""
+    ``on_invalid='raise'`` the job fails instead when any entity had an invalid event.
+
+    Events are dealt by ranges of entity and time, so one entity's events may lie in many tasks,
+    however short the time they fall in. Each task composes what it has of every entity.
+    """
     if on_invalid not in ("skip", "raise"):
         raise ValueError(f"on_invalid must be 'skip' or 'raise', not {on_invalid!r}")
     n = len(machine.states)
-    stepped = with_steps(events, machine, trigger, facts).withColumn("_block", F.date_trunc(block, F.col(ts)))
-    per_block = stepped.groupBy(key, "_block").agg(
-        _fold(F.array_sort(F.collect_list(F.struct(F.col(ts), F.col(tiebreak), F.col("fn")))), n).alias("fn"),
-        F.count(F.lit(1)).alias("_events"),
-        F.max(ts).alias("_last"),
+
+    def compose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, batch in enumerate(batches):
+            if not batch.num_rows:
+                continue
+            keys, times = batch.column(0), batch.column(1)
+            group = _groups(keys)
+            codes = step_codes(machine, batch.column(2))
+            moves = Moves(codes % n, (codes >= INVALID * n).astype(np.int64)).by_group(group)
+            ends = np.append(np.flatnonzero(np.diff(group)), len(group) - 1)
+            size = np.diff(ends, prepend=-1)
+            batch_no = pa.array(np.full(len(ends), number, np.int32))
+            yield _made(keys.take(pa.array(ends)), moves, batch=batch_no, events=pa.array(size), last_ts=times.take(pa.array(ends)))
+
+    ranged = events.select(F.col(key).alias("key"), F.col(ts).alias("ts"), what_happened(trigger, facts).alias("happened"), F.col(tiebreak).alias("id"))
+    ranged = ranged.repartitionByRange("key", "ts", "id").sortWithinPartitions("key", "ts", "id").drop("id")
+    schema = StructType(
+        [
+            StructField("key", events.schema[key].dataType),
+            *StructType.fromDDL("place int, next array<int>, count array<bigint>, batch int, events bigint").fields,
+            StructField("last_ts", events.schema[ts].dataType),
+        ]
+    )
+    parts = ranged.mapInArrow(compose, schema).groupBy("key").agg(
+        F.array_sort(F.collect_list(F.struct("place", "batch", "next", "count"))).alias("parts"),
+        F.sum("events").alias("events"),
+        F.max("last_ts").alias("last_ts"),
     )
-    per_key = per_block.groupBy(key).agg(
-        _fold(F.array_sort(F.collect_list(F.struct(F.col("_block"), F.col("fn")))), n).alias("fn"),
-        F.sum("_events").alias("events"),
-        F.max("_last").alias("last_ts"),
+    end = F.aggregate(
+        "parts",
+        F.struct(F.lit(machine.index(machine.initial)).alias("state"), F.lit(0).cast("long").alias("invalid")),
+        lambda at, part: F.struct(
+            F.element_at(part["next"], at["state"] + 1).alias("state"),
+            (at["invalid"] + F.element_at(part["count"], at["state"] + 1)).alias("invalid"),
+        ),
     )
-    start = machine.index(machine.initial) + 1
-    names = F.array(*[F.lit(s) for s in machine.states])
-    final = F.element_at(F.col("fn")["next"], start)
-    invalid = F.element_at(F.col("fn")["invalid"], start).cast("long")
+    ended = parts.withColumn("end", end)
+    invalid = F.col("end.invalid")
     if on_invalid == "raise":
         invalid = F.when(invalid == 0, invalid).otherwise(
-            F.raise_error(F.concat(F.lit("invalid trigger for "), F.col(key).cast("string")))
+            F.raise_error(F.concat(F.lit("invalid trigger for "), F.col("key").cast("string")))
         )
-    return per_key.select(
-        key,
-        F.element_at(names, final + 1).alias("state"),
-        F.col("events").cast("long").alias("events"),
-        invalid.alias("invalid"),
-        "last_ts",
+    return ended.select(
+        F.col("key").alias(key), _name(machine, F.col("end.state")).alias("state"), "events", invalid.alias("invalid"), "last_ts"
     )
 
 
+def _groups(keys: pa.Array) -> np.ndarray:
+    """A number for each run of equal keys, from 0."""
+    codes = keys.dictionary_encode(null_encoding="encode").indices.to_numpy()
+    return np.cumsum(np.diff(codes, prepend=codes[:1]) != 0)
+
+
+def _name(machine: Machine, number: Column) -> Column:
+    return F.element_at(F.array(*[F.lit(s) for s in machine.states]), number + 1)
+
+
+def replay_with_shared(
+    events: DataFrame,
+    machine: Machine,
+    to_all: str = "to_all",
+    key: str = "po_id",
+    ts: str = "ts",
+    tiebreak: str = "event_id",
+    trigger: str = "trigger",
+    facts: str = "facts",
+) -> DataFrame:
+    """States of entities that share some events: where ``to_all`` is true, an event goes to every
+    entity found in ``events``, in ``(ts, tiebreak)`` order among its own. ``accepted`` counts
+    the shared events for which a rule fired, ``refused`` the others.
+
+    No entity gets its own copy of the shared events. Each task has a range of time; there it
+    composes any stretch of shared events between an entity's own ones in a few steps. For the
+    ranges in which an entity has no events, all entities use the same compositions.
+    """
+    n, start = len(machine.states), machine.index(machine.initial)
+    of_key = StructField("key", events.schema[key].dataType)
+    schema = StructType([of_key, *StructType.fromDDL("place int, next array<int>, count array<bigint>, shared bigint").fields])
+
+    def compose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches, arrow)
+        if not table.num_rows:
+            return
+        codes, everyone = step_codes(machine, table["happened"]), table["to_all"].to_numpy()
+        log = SharedLog(Moves(codes[everyone] % n, (codes[everyone] < GUARDED * n).astype(np.int64)))
+        # A shared event leaves its own entity as it is here, as the log has it already.
+        own = Moves.none(len(codes), n)
+        own.after[~everyone] = codes[~everyone] % n
+        keys = table["key"].combine_chunks()
+        group = keys.dictionary_encode(null_encoding="encode").indices.to_numpy()
+        order = np.argsort(group, kind="stable")
+        before = np.cumsum(everyone) - everyone
+        moves = log.merged_into(own[order], group[order], before[order])
+        firsts = order[np.flatnonzero(np.diff(group[order], prepend=-1))]
+        yield _made(keys.take(pa.array(firsts)), moves, shared=pa.nulls(len(firsts), pa.int64()))
+        whole = log.between(np.array([0]), np.array([len(log.moves)]))
+        yield _made(pa.nulls(1, keys.type), whole, shared=pa.array([len(log.moves)], pa.int64()))
+
+    shared = F.coalesce(F.col(to_all), F.lit(False)).alias("to_all")
+    ranged = events.select(F.col(key).alias("key"), shared, what_happened(trigger, facts).alias("happened"), F.col(ts).alias("ts"), F.col(tiebreak).alias("id"))
+    ranged = ranged.repartitionByRange("ts", "id").sortWithinPartitions("ts", "id").drop("ts", "id")
+    arrow = to_arrow_schema(ranged.schema)
+    shared_root(events.sparkSession)  # where checkpoints go
+    parts = ranged.mapInArrow(compose, schema).checkpoint()
+
+    ranges = parts.where("shared IS NOT NULL").orderBy("place").collect()  # one row for each task
+    places = np.array([r.place for r in ranges], int)
+    log = SharedLog(Moves(np.array([r.next for r in ranges], np.int32).reshape(-1, n), np.array([r["count"] for r in ranges], np.int64).reshape(-1, n)))
+    total = sum(r.shared for r in ranges)
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            lists = batch.column(1)
+            group = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+            place, after, count = (lists.flatten().field(i) for i in range(3))
+            own = Moves(after.flatten().to_numpy().reshape(-1, n), count.flatten().to_numpy().reshape(-1, n))
+            moves = log.merged_into(own, group, np.searchsorted(places, place.to_numpy()), width=1)
+            accepted = moves.count[:, start]
+            arrays = [batch.column(0), pa.array(moves.after[:, start]), pa.array(accepted), pa.array(total - accepted)]
+            yield pa.RecordBatch.from_arrays(arrays, names=["key", "state", "accepted", "refused"])
+
+    histories = parts.where("shared IS NULL").groupBy("key").agg(F.array_sort(F.collect_list(F.struct("place", "next", "count"))).alias("parts"))
+    ended = histories.mapInArrow(finish, StructType([of_key, *StructType.fromDDL("state int, accepted bigint, refused bigint").fields]))
+    return ended.select(F.col("key").alias(key), _name(machine, F.col("state")).alias("state"), "accepted", "refused")
+
+
+def with_open_triggers(states: DataFrame, machine: Machine, state: str = "state") -> DataFrame:
+    """Add ``triggers``: those that have a rule for the row's state, whatever its guards, in the
+    order in which triggers are declared."""
+    rows = [(s, machine.open_triggers(s)) for s in machine.states]
+    open_ones = states.sparkSession.createDataFrame(rows, "of_state string, triggers array<string>")
+    return states.join(open_ones, states[state] == open_ones["of_state"], "left").drop("of_state")
+
+
 def walk_cycle(
     events: DataFrame,
     name: str,

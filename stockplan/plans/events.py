@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockplan.operators import messages, sales
 from stockplan.operators import states as st
@@ -10,8 +11,8 @@ from stockplan.plans import params as P
 from stockplan.session import job_path
 from stockplan.sources.tables import read_table, table_path
 from stockplan.streaming import sinks
-from stockplan.streaming.messages import subscribe
-from stockplan.streaming.states import track_states, track_strictly
+from stockplan.streaming.messages import BODY_OPTIONS, publish_notices, subscribe
+from stockplan.streaming.states import state_notices, track_states, track_strictly
 
 
 def _stream_dirs(spark: SparkSession, name: str, source: str) -> tuple[str, str]:
@@ -47,6 +48,13 @@ def po_state_replay(spark: SparkSession, folder: str) -> DataFrame:
     return st.replay_states(read_table(spark, folder, "po_events"), po_machine(spark, folder))
 
 
+def po_open_triggers(spark: SparkSession, folder: str) -> DataFrame:
+    """What can be done next with each purchase order: the triggers that its state accepts."""
+    machine = po_machine(spark, folder)
+    states = st.replay_states(read_table(spark, folder, "po_events"), machine)
+    return st.with_open_triggers(states.select("po_id", "state"), machine)
+
+
 def message_subscribe_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The main queue consumed as a stream with bodies decoded; checkpointed, so a restart
     resumes without loss or repeats. Read back from the sink."""
@@ -105,6 +113,18 @@ def po_strict_stream(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def po_state_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """A message each time a purchase order leaves a state and enters one, published from the
+    stream of events. Read back from the queue."""
+    source = table_path(folder, "po_events")
+    out, checkpoint = _stream_dirs(spark, "po_notices", source)
+    notices = state_notices(sinks.read_stream(spark, source), po_machine(spark, folder))
+    publish_notices(notices, out, checkpoint, "po_states", P.DEFAULT_QUEUE)
+    body = F.from_json("body", notices.schema, BODY_OPTIONS).alias("notice")
+    published = spark.read.schema("body string, queue string").parquet(out)
+    return published.where(F.col("queue") == P.DEFAULT_QUEUE).select(body).select("notice.*")
+
+
 def po_state_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every state each purchase order went through, with when it was entered and left."""
     return st.state_history(read_table(spark, folder, "po_events"), po_machine(spark, folder), P.PO_PASSES)

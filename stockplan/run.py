@@ -84,6 +84,8 @@ JOBS = {
     "po_state_stream": events.po_state_stream,
     "po_state_history": events.po_state_history,
     "po_strict_stream": events.po_strict_stream,
+    "po_open_triggers": events.po_open_triggers,
+    "po_state_notices": events.po_state_notices,
     "daily_shortage_run": shortage.daily_shortage_run,
     "parent_order_rollup": ordering.parent_order_rollup,
     "stock_cover_days": stock.stock_cover_days,
