@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockplan.functions import encode_text, is_json_object
+from stockplan.operators.tables import greatest_rows
 
 # Top-level fields read from a message body.
 BODY_SCHEMA = "message string, `table` string, source string, as_of string, `rows` long"
@@ -59,8 +60,10 @@ def route_events(spark: SparkSession, messages: DataFrame, pairs: Sequence[tuple
 
 
 def latest_status(messages: DataFrame, key: str = "module") -> DataFrame:
-    """Per key, the message with the greatest ts (ties: greatest seq), whatever its topic.
-    A ``max_by`` over an ordering struct: combined map-side, and usable as streaming state."""
+    """Per key, the message with the greatest ts (ties: greatest seq), whatever its topic. On a
+    stream, the best message so far is the state of an aggregate."""
+    if not messages.isStreaming:
+        return greatest_rows(messages, key, F.col("ts"), [F.col("seq").desc()]).select(key, "seq", "ts", "topic", "body")
     best = F.max_by(F.struct("seq", "ts", "topic", "body"), F.struct("ts", "seq"))
     return messages.groupBy(key).agg(best.alias("_m")).select(key, "_m.*")
 

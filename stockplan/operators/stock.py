@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockplan.functions import map_site, normalize_sku, row_sum, strict_sum
+from stockplan.operators.tables import greatest_rows
 
 SUBTOTAL_MARKER = "汇总"  # warehouse label of subtotal rows in the stock reports
 
@@ -85,16 +86,17 @@ def domestic_stock(measures: DataFrame, prefixes=(), suffixes=(), tokens=(), ord
     """Per selling SKU: the first non-null unallocated, on-order and inspection quantities,
     each found on its own, added with a missing one as 0; plus the SKU's first parent,
     normalised, and its position (smallest ``order``)."""
+    rows = measures.where(F.col("ssku").isNotNull())
+    parents = greatest_rows(rows.where(F.col("p_sku").isNotNull()), "ssku", -F.col(order))
     agg = (
-        measures.where(F.col("ssku").isNotNull())
-        .groupBy("ssku")
+        rows.groupBy("ssku")
         .agg(
             _first_non_null("sz_storage", order).alias("sz_first"),
             _first_non_null("in_factory", order).alias("in_factory_first"),
             _first_non_null("qc", order).alias("qc_first"),
-            _first_non_null("p_sku", order).alias("p_raw"),
             F.min(order).alias("position"),
         )
+        .join(parents.select("ssku", F.col("p_sku").alias("p_raw")), "ssku", "left")
     )
     return agg.select(
         "ssku",

@@ -77,7 +77,7 @@ def module_latest_status_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Each module's last message kept current as messages stream in (one state row per module)."""
     source = table_path(folder, "queue_messages")
     out, checkpoint = _stream_dirs(spark, "latest_status", source)
-    sinks.run_changes(messages.latest_status(sinks.read_stream(spark, source), "module"), out, checkpoint)
+    sinks.run_changes(messages.latest_status(sinks.read_stream(spark, source), "module"), out, checkpoint, ["module"])
     return sinks.read_changes(
         spark, out, ["module"], "module string, seq long, ts timestamp_ntz, topic string, body string"
     )
@@ -88,7 +88,7 @@ def daily_units_stream(spark: SparkSession, folder: str) -> DataFrame:
     source = table_path(folder, "listing_days")
     out, checkpoint = _stream_dirs(spark, "daily_units", source)
     totals = sales.unit_totals(sinks.read_stream(spark, source), ["sku", "date"])
-    sinks.run_changes(totals, out, checkpoint)
+    sinks.run_changes(totals, out, checkpoint, ["sku", "date"])
     return sinks.read_changes(spark, out, ["sku", "date"], "sku string, date date, units long")
 
 
@@ -97,7 +97,7 @@ def po_state_stream(spark: SparkSession, folder: str) -> DataFrame:
     source = table_path(folder, "po_events")
     out, checkpoint = _stream_dirs(spark, "po_states", source)
     tracked = track_states(sinks.read_stream(spark, source), po_machine(spark, folder))
-    sinks.run_changes(tracked, out, checkpoint)
+    sinks.run_changes(tracked, out, checkpoint, ["po_id"])
     return sinks.read_changes(
         spark, out, ["po_id"], "po_id long, state string, events long, invalid long, last_ts timestamp_ntz"
     )
@@ -107,7 +107,7 @@ def po_strict_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Purchase-order states from a stream in which an invalid trigger halts its order."""
     source = table_path(folder, "po_events")
     out, checkpoint = _stream_dirs(spark, "po_strict", source)
-    sinks.run_changes(track_strictly(sinks.read_stream(spark, source), po_machine(spark, folder)), out, checkpoint)
+    sinks.run_changes(track_strictly(sinks.read_stream(spark, source), po_machine(spark, folder)), out, checkpoint, ["po_id"])
     return sinks.read_changes(
         spark, out, ["po_id"], "po_id long, state string, applied long, halted_by long, halted_trigger string"
     )

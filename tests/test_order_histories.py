@@ -60,12 +60,12 @@ def test_strict_stream_halts_orders_across_restarts(spark, data_root, scratch):
     rows, middle = read_table(spark, folder, "po_events"), sorted(e.event_id for e in events)[len(events) // 2]
     for part in (F.col("event_id") < middle, F.col("event_id") >= middle):
         rows.where(part).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
-        sinks.run_changes(track_strictly(sinks.read_stream(spark, f"{scratch}/in"), machine), f"{scratch}/out", f"{scratch}/cp")
-    found = sinks.read_changes(spark, f"{scratch}/out", ["po_id"], "po_id long")
+        sinks.run_changes(track_strictly(sinks.read_stream(spark, f"{scratch}/in"), machine), f"{scratch}/out", f"{scratch}/cp", ["po_id"])
+    found = sinks.read_changes(spark, f"{scratch}/out", ["po_id"], "po_id long, state string, applied long, halted_by long, halted_trigger string")
     assert {r.po_id: tuple(r)[1:] for r in found.collect()} == want
     failing = track_strictly(sinks.read_stream(spark, f"{scratch}/in"), machine, on_invalid="raise")
     with pytest.raises(Exception, match="invalid trigger '.*' in state '.*'"):
-        sinks.run_changes(failing, f"{scratch}/out2", f"{scratch}/cp2")
+        sinks.run_changes(failing, f"{scratch}/out2", f"{scratch}/cp2", ["po_id"])
 
 
 def test_cycle_counts_laps_and_holds(spark):

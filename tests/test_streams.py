@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from stockplan.operators import messages, sales
@@ -33,7 +34,9 @@ def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
-def test_daily_units_survive_restart(spark, data_root, scratch):
+@pytest.mark.parametrize("batches_a_table", [1, 2, 16])
+def test_daily_units_survive_restart(spark, data_root, scratch, monkeypatch, batches_a_table):
+    monkeypatch.setattr(sinks, "BATCHES_A_TABLE", batches_a_table)
     listings = read_table(spark, f"{data_root}/sf0.01", "listing_days")
     src, live = os.path.join(scratch, "slices"), os.path.join(scratch, "live")
     _split_into_files(spark, listings.withColumn("_slice", F.abs(F.hash("sku", "date", "loaded_at")) % 4), src, 4)
@@ -41,9 +44,11 @@ def test_daily_units_survive_restart(spark, data_root, scratch):
     for names in (["part0", "part1"], ["part2"], [], ["part3"]):
         _stage(src, live, names)
         stream = sinks.read_stream(spark, live, max_files_per_trigger=1)
-        sinks.run_changes(sales.unit_totals(stream, ["sku", "date"]), out, cp)
+        sinks.run_changes(sales.unit_totals(stream, ["sku", "date"]), out, cp, ["sku", "date"])
     got = sinks.read_changes(spark, out, ["sku", "date"], "sku string, date date, units long")
     assert _rows(got) == _rows(sales.unit_totals(listings, ["sku", "date"]))
+    read = {f.split("/out/")[1].split("/part-")[0] for f in got.inputFiles()}
+    assert len(read) <= max(batches_a_table, 4 if batches_a_table > 4 else 1)
 
 
 def test_routing_and_latest_status_survive_restart(spark, data_root, scratch):
@@ -55,9 +60,9 @@ def test_routing_and_latest_status_survive_restart(spark, data_root, scratch):
     for names in (["part0"], ["part1", "part2"], []):
         _stage(src, live, names)
         sinks.run_append(messages.route_events(spark, sinks.read_stream(spark, live), P.SUBSCRIPTIONS), routed_out, routed_cp)
-        sinks.run_changes(messages.latest_status(sinks.read_stream(spark, live)), latest_out, latest_cp)
+        sinks.run_changes(messages.latest_status(sinks.read_stream(spark, live)), latest_out, latest_cp, ["module"])
     assert _rows(spark.read.parquet(routed_out)) == _rows(messages.route_events(spark, msgs, P.SUBSCRIPTIONS))
-    latest = sinks.read_changes(spark, latest_out, ["module"], "module string")
+    latest = sinks.read_changes(spark, latest_out, ["module"], "module string, seq long, ts timestamp_ntz, topic string, body string")
     assert _rows(latest) == _rows(messages.latest_status(msgs))
 
 
@@ -74,6 +79,6 @@ def test_po_states_stream_in_order_equals_replay(spark, data_root, scratch):
     out, cp = os.path.join(scratch, "out"), os.path.join(scratch, "cp")
     for names in (["part0"], ["part1"]):
         _stage(src, live, names)
-        sinks.run_changes(track_states(sinks.read_stream(spark, live), machine), out, cp)
-    got = sinks.read_changes(spark, out, ["po_id"], "po_id long")
+        sinks.run_changes(track_states(sinks.read_stream(spark, live), machine), out, cp, ["po_id"])
+    got = sinks.read_changes(spark, out, ["po_id"], "po_id long, state string, events long, invalid long, last_ts timestamp_ntz")
     assert _rows(got) == _rows(st.replay_states(events, machine))

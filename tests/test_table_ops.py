@@ -5,9 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from stockplan.operators import demand, sales, tables
 from stockplan.operators.messages import publish
 from stockplan.operators.shortage import read_watchlist
+from stockplan.plans import events, features, stock
 from stockplan.sources import workbooks
 from stockplan.streaming.messages import consume, subscribe
 from tests.test_io import _xlsx
@@ -97,3 +100,13 @@ def test_command_line_runner(spark, data_root, scratch):
     out = os.path.join(scratch, "out")
     run.main(["sku_universe", f"{data_root}/sf0.001", out])
     assert spark.read.parquet(out).count() == run.JOBS["sku_universe"](spark, f"{data_root}/sf0.001").count()
+
+
+def test_greatest_rows_need_no_sorted_aggregate(spark, data_root):
+    rows = [("a", 3, 1, "x"), ("a", 5, 2, "y"), ("a", 5, 1, "z"), ("a", None, 0, "n"), (None, 1, 1, "k"), ("b", None, 2, "p"), ("b", None, 1, "q")]
+    df = spark.createDataFrame(rows * 2, "key string, v int, tie int, value string")
+    best = tables.greatest_rows(df, "key", F.col("v"), [F.col("tie")])
+    assert sorted(map(tuple, best.collect()), key=str) == [("a", 5, 1, "z"), ("b", None, 1, "q"), (None, 1, 1, "k")]
+    folder = f"{data_root}/sf0.001"
+    for job in (features.category_best_row, events.module_latest_status, stock.domestic_stock):
+        assert "SortAggregate" not in job(spark, folder)._jdf.queryExecution().toString(), job.__name__
