@@ -41,15 +41,13 @@ def calendar_parts(date: Column) -> dict[str, Column]:
 
 
 def is_promo_month(date: Column, months: Column) -> Column:
-    """1 when the date's month abbreviation is in a comma-separated month list, else 0.
+    """1 when the date's month is in a comma-separated list of English abbreviations, else 0.
 
-    ``months`` is text such as ``'Nov,Dec'``; spaces around names are ignored."""
-    abbr = F.date_format(date, "MMM")
-    items = F.transform(F.split(F.coalesce(months, F.lit("")), ","), lambda m: F.trim(m))
-    return F.when(F.array_contains(items, abbr), F.lit(1)).otherwise(F.lit(0))
+    ``months`` is text such as ``'Nov,Dec'``; spaces and letter case are ignored."""
+    items = F.split(F.lower(F.regexp_replace(F.coalesce(months, F.lit("")), r"\s", "")), ",")
+    return F.when(F.array_contains(items, F.lower(F.date_format(date, "MMM"))), F.lit(1)).otherwise(F.lit(0))
 
 
 def is_promo_month_list(date: Column, months: Column) -> Column:
     """As :func:`is_promo_month`, for a row whose promotion months are an ``array<string>``."""
-    abbr = F.date_format(date, "MMM")
-    return F.when(F.coalesce(F.array_contains(months, abbr), F.lit(False)), F.lit(1)).otherwise(F.lit(0))
+    return is_promo_month(date, F.array_join(months, ","))

@@ -183,3 +183,30 @@ def period_demand(forecast: DataFrame, period: dt.date) -> DataFrame:
 def recode(df: DataFrame, col: str, mapping: Mapping[str, str]) -> DataFrame:
     """Replace exact values of one column; every other value stays."""
     return df.replace(dict(mapping), subset=[col])
+
+
+# The columns of a forecast sheet before its months.
+FORECAST_SHEET_COLUMNS = ("line", "sku", "site")
+
+
+def forecast_sheet_cells(rows: DataFrame) -> DataFrame:
+    """One row per forecast cell of decoded workbook rows (``path``, ``sheet_idx``, ``row_idx``,
+    ``cells``): ``file_type``, ``line_id``, ``sku``, ``site_label``, ``col_idx``, ``month`` and ``qty``.
+
+    Row 0 of each sheet names the columns: line, SKU and site, then months. An empty cell is no
+    forecast; one that holds no number has a null ``qty``. Texts stay as they are.
+    """
+    fixed = len(FORECAST_SHEET_COLUMNS)
+    header = rows.where("row_idx = 0").select("path", "sheet_idx", F.col("cells").alias("header"))
+    lines = rows.where("row_idx > 0").join(header, ["path", "sheet_idx"])
+    cells = lines.select("path", "header", "cells", F.posexplode(F.slice("cells", fixed + 1, F.size("cells"))).alias("col_idx", "value"))
+    qty = F.col("value").try_cast("double")
+    return cells.where("value IS NOT NULL").select(
+        F.lower(F.regexp_extract("path", r"\.([^./]+)$", 1)).alias("file_type"),
+        F.get("cells", F.lit(0)).cast("long").alias("line_id"),
+        F.get("cells", F.lit(1)).alias("sku"),
+        F.get("cells", F.lit(2)).alias("site_label"),
+        "col_idx",
+        F.get("header", F.col("col_idx") + fixed).alias("month"),
+        F.when(~F.isnan(qty), qty).alias("qty"),
+    )

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockplan.functions import nan_to_null
+from stockplan.functions import is_promo_month, nan_to_null
 from stockplan.operators import features as feats
 from stockplan.operators import metrics, validation
 from stockplan.operators.common import months_from
@@ -49,6 +49,28 @@ def calendar_features(spark: SparkSession, folder: str) -> DataFrame:
     return feats.with_calendar(dates, "date")
 
 
+def promo_month_flag(spark: SparkSession, folder: str) -> DataFrame:
+    """Each listing day with a flag that is 1 in the listing's promotion months."""
+    days = read_table(spark, folder, "listing_days")
+    lists = read_table(spark, folder, "listing_promos").select("asin", "country", "promo_months").distinct()
+    return days.join(lists, ["asin", "country"], "left").select(
+        "sku", "asin", "country", "date", "units_ordered", "promo_months",
+        is_promo_month(F.col("date"), F.col("promo_months")).alias("promo"),
+    )
+
+
+def promo_uplift(spark: SparkSession, folder: str) -> DataFrame:
+    """How many times as much each listing sells on a day in its promotion months as on others."""
+    flagged = promo_month_flag(spark, folder)
+    means = flagged.groupBy("asin", "country").agg(
+        F.avg(F.when(F.col("promo") == 1, F.col("units_ordered"))).alias("promo_units"),
+        F.avg(F.when(F.col("promo") == 0, F.col("units_ordered"))).alias("other_units"),
+    )
+    return means.where("promo_units IS NOT NULL AND other_units IS NOT NULL").withColumn(
+        "uplift", F.try_divide("promo_units", "other_units")
+    )
+
+
 def category_best_row(spark: SparkSession, folder: str) -> DataFrame:
     """Each category's best-selling listing day."""
     rows = read_table(spark, folder, "listing_days").where(
@@ -136,6 +158,24 @@ def feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 # Reference SQL (DuckDB).
 
+PROMO_MONTH_FLAG_SQL = """
+SELECT l.sku, l.asin, l.country, l.date, l.units_ordered, p.promo_months,
+       CASE WHEN strpos(',' || replace(lower(p.promo_months), ' ', '') || ',', ',' || lower(strftime(l.date, '%b')) || ',') > 0
+            THEN 1 ELSE 0 END AS promo
+FROM listing_days l
+LEFT JOIN (SELECT DISTINCT asin, country, promo_months FROM listing_promos) p ON p.asin = l.asin AND p.country = l.country
+"""
+
+PROMO_UPLIFT_SQL = f"""
+WITH flagged AS ({PROMO_MONTH_FLAG_SQL}),
+means AS (
+  SELECT asin, country, avg(units_ordered) FILTER (WHERE promo = 1) AS promo_units,
+         avg(units_ordered) FILTER (WHERE promo = 0) AS other_units
+  FROM flagged GROUP BY asin, country)
+SELECT *, promo_units / nullif(other_units, 0) AS uplift FROM means
+WHERE promo_units IS NOT NULL AND other_units IS NOT NULL
+"""
+
 _ORDER_SQL = ", ".join(f"{c} ASC NULLS FIRST" for c in SPLIT_ORDER)
 SPLIT_CTE = f"""
 ranked AS (

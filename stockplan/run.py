@@ -61,6 +61,8 @@ JOBS = {
     "feature_range_check": features.feature_range_check,
     "category_one_hot": features.category_one_hot,
     "feature_vectors": features.feature_vectors,
+    "promo_month_flag": features.promo_month_flag,
+    "promo_uplift": features.promo_uplift,
     "sales_regressor": features.sales_regressor,
     "latest_drop_pick": io.latest_drop_pick,
     "drop_extract": io.drop_extract,

@@ -13,18 +13,25 @@ import io
 import posixpath
 import re
 import zipfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import batched
 from xml.etree import ElementTree as ET
+from xml.sax.saxutils import escape, quoteattr
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockplan.sources.writers import write_files
+
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 _REF = re.compile(r"([A-Z]+)([0-9]*)")
 
+# Decoded rows handed on at once.
+_ROWS_HELD = 5000
+
 ROW_SCHEMA = "workbook string, sheet string, sheet_idx int, sheet_count int, row_idx int, cells array<string>"
 
 
@@ -127,10 +134,11 @@ def decode_workbook(data: bytes) -> Iterator[tuple[str, int, int, int, list]]:
 def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         for workbook, content in zip(pdf["workbook"], pdf["content"]):
-            rows = [(workbook, *row) for row in decode_workbook(bytes(content))]
-            yield pd.DataFrame(
-                rows, columns=["workbook", "sheet", "sheet_idx", "sheet_count", "row_idx", "cells"]
-            )
+            for rows in batched(decode_workbook(bytes(content)), _ROWS_HELD):
+                yield pd.DataFrame(
+                    [(workbook, *row) for row in rows],
+                    columns=["workbook", "sheet", "sheet_idx", "sheet_count", "row_idx", "cells"],
+                )
 
 
 def decode_workbooks(files: DataFrame, name: str = "workbook", content: str = "content") -> DataFrame:
@@ -197,3 +205,91 @@ def read_sheet(spark, path: str, sheet: str | int = 0, pattern: str = "*.xls[xm]
     rows = read_workbooks(spark, path, pattern)
     pick = F.col("sheet") == F.lit(sheet) if isinstance(sheet, str) else F.col("sheet_idx") == F.lit(sheet)
     return rows.where(pick)
+
+
+_NUMBER = re.compile(r"-?[0-9]+(\.[0-9]+)?(E-?[0-9]+)?")
+_BOOK_TYPE = {
+    False: "application/vnd.openxmlformats-officedocument.spreadsheetml.sheet.main+xml",
+    True: "application/vnd.ms-excel.sheet.macroEnabled.main+xml",
+}
+_SHEET_TYPE = "application/vnd.openxmlformats-officedocument.spreadsheetml.worksheet+xml"
+
+
+def _col_letters(index: int) -> str:
+    letters = ""
+    while index >= 0:
+        index, digit = index // 26 - 1, index % 26
+        letters = chr(65 + digit) + letters
+    return letters
+
+
+def _sheet_xml(rows: Iterable[tuple[int, list]], numbers_from: int) -> Iterator[str]:
+    yield f'<worksheet xmlns="{_MAIN[1:-1]}"><sheetData>'
+    for row_idx, cells in rows:
+        yield f'<row r="{row_idx + 1}">'
+        for i, value in enumerate(cells):
+            ref = f"{_col_letters(i)}{row_idx + 1}"
+            if value is None:
+                continue
+            if i >= numbers_from and _NUMBER.fullmatch(value):
+                yield f'<c r="{ref}"><v>{value}</v></c>'
+            else:
+                text = escape(value, {"\r": "&#13;"})
+                yield f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
+        yield "</row>"
+    yield "</sheetData></worksheet>"
+
+
+def encode_workbook(sheets: Sequence[tuple[str, Iterable[tuple[int, list]]]], macros: bool, numbers_from: int = 0) -> bytes:
+    """A workbook of named sheets, each of rows (0-based number, cells as text or None).
+
+    Cells from position ``numbers_from`` on become numbers where their text is one; all others
+    stay text, digits too. With ``macros`` the workbook is of the macro-enabled kind (``.xlsm``).
+    The last byte is a newline, which zip archives allow as their comment.
+    """
+    head = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
+    types = "".join(f'<Override PartName="/xl/worksheets/sheet{i + 1}.xml" ContentType="{_SHEET_TYPE}"/>' for i in range(len(sheets)))
+    links = "".join(
+        f'<Relationship Id="rId{i + 1}" Type="{_REL[1:-1]}/worksheet" Target="worksheets/sheet{i + 1}.xml"/>' for i in range(len(sheets))
+    )
+    tags = "".join(f'<sheet name={quoteattr(name)} sheetId="{i + 1}" r:id="rId{i + 1}"/>' for i, (name, _) in enumerate(sheets))
+    parts = {
+        "[Content_Types].xml": '<Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types">'
+        '<Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
+        f'<Override PartName="/xl/workbook.xml" ContentType="{_BOOK_TYPE[macros]}"/>{types}</Types>',
+        "_rels/.rels": f'<Relationships xmlns="{_PKG[1:-1]}">'
+        f'<Relationship Id="rId1" Type="{_REL[1:-1]}/officeDocument" Target="xl/workbook.xml"/></Relationships>',
+        "xl/_rels/workbook.xml.rels": f'<Relationships xmlns="{_PKG[1:-1]}">{links}</Relationships>',
+        "xl/workbook.xml": f'<workbook xmlns="{_MAIN[1:-1]}" xmlns:r="{_REL[1:-1]}"><sheets>{tags}</sheets></workbook>',
+    }
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as zf:
+        zf.comment = b"\n"
+        for name, text in parts.items():
+            zf.writestr(name, head + text)
+        for i, (_, rows) in enumerate(sheets):
+            with zf.open(f"xl/worksheets/sheet{i + 1}.xml", "w") as fh:
+                fh.write(head.encode())
+                for text in _sheet_xml(rows, numbers_from):
+                    fh.write(text.encode())
+    return out.getvalue()
+
+
+def write_workbooks(rows: DataFrame, target: str, numbers_from: int = 0) -> None:
+    """Write ``rows`` (columns ``workbook``, a file name ending in .xlsx or .xlsm, ``sheet``,
+    ``row_idx`` and ``cells``) as workbooks into the new folder ``target``.
+
+    Workbooks are made on executors, one by one; sheets stand in the order of their names. A
+    workbook must fit into memory, so spread long tables over several.
+    """
+
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for name, sheets in zip(batch["workbook"], batch["sheets"]):
+                book = [(s["sheet"], [(r["row_idx"], r["cells"]) for r in s["rows"]]) for s in sheets]
+                content = encode_workbook(book, name.endswith(".xlsm"), numbers_from)
+                yield pd.DataFrame({"name": [name], "content": [content]})
+
+    sheets = rows.groupBy("workbook", "sheet").agg(F.array_sort(F.collect_list(F.struct("row_idx", "cells"))).alias("rows"))
+    books = sheets.groupBy("workbook").agg(F.array_sort(F.collect_list(F.struct("sheet", "rows"))).alias("sheets"))
+    write_files(books.mapInPandas(encode, "name string, content binary"), target)

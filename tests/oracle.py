@@ -6,6 +6,7 @@ import datetime as dt
 import glob
 import math
 import os
+import re
 
 import duckdb
 
@@ -49,8 +50,24 @@ def _close(a, b) -> bool:
     return a == b
 
 
+def _family(kind: str) -> str:
+    """What a type of either engine holds, whatever its width."""
+    kind = re.sub(r"\(.*?\)", "", kind.lower())
+    if kind.endswith("[]"):
+        return f"list of {_family(kind[:-2])}"
+    if kind.startswith("array<"):
+        return f"list of {_family(kind[6:-1])}"
+    families = {
+        "whole": "tinyint smallint int integer bigint hugeint",
+        "real": "float double decimal",
+        "text": "string varchar",
+        "time": "timestamp timestamp_ntz",
+    }
+    return next((f for f, kinds in families.items() if kind in kinds.split()), kind)
+
+
 def diff(spark_df, con, sql: str, ordered: bool = False, limit: int = 5) -> list[str]:
-    """Differences between a Spark DataFrame and a DuckDB query: columns, row count, rows
+    """Differences between a Spark DataFrame and a DuckDB query: columns and what they hold, row count, rows
     compared as multisets (or in order), floats to six decimals."""
     problems = []
     rel = con.sql(sql)
@@ -59,6 +76,9 @@ def diff(spark_df, con, sql: str, ordered: bool = False, limit: int = 5) -> list
     if d_cols != s_cols:
         problems.append(f"columns differ: spark={s_cols} duckdb={d_cols}")
         return problems
+    for (name, s_kind), d_kind in zip(spark_df.dtypes, map(str, rel.types)):
+        if _family(s_kind) != _family(d_kind):
+            problems.append(f"type of {name}: spark={s_kind} duckdb={d_kind}")
     s_rows = [tuple(_norm(v) for v in r) for r in spark_df.collect()]
     d_rows = [tuple(_norm(v) for v in r) for r in rel.fetchall()]
     if len(s_rows) != len(d_rows):

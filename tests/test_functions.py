@@ -87,7 +87,7 @@ def test_is_json_object(spark):
 def test_is_promo_month(spark):
     df = spark.createDataFrame(
         [(dt.date(2021, 11, 3), "Nov,Dec"), (dt.date(2021, 5, 3), "Nov, Dec"), (dt.date(2021, 12, 1), " Dec"),
-         (dt.date(2021, 1, 1), None)],
+         (dt.date(2021, 1, 1), None), (dt.date(2021, 1, 1), ""), (dt.date(2021, 5, 1), "jan, may"), (dt.date(2021, 3, 1), "jan,may")],
         "d date, m string",
     )
-    assert [r[0] for r in df.select(is_promo_month(F.col("d"), F.col("m"))).collect()] == [1, 0, 1, 0]
+    assert [r[0] for r in df.select(is_promo_month(F.col("d"), F.col("m"))).collect()] == [1, 0, 1, 0, 0, 1, 0]

@@ -196,3 +196,22 @@ def test_workbooks_with_macros_are_read_by_default(spark, scratch):
             file.write(book)
     rows = workbooks.read_sheet(spark, scratch, "plan").collect()
     assert sorted(os.path.basename(r.workbook) for r in rows) == ["a.xlsx", "b.xlsm"]
+
+
+def test_workbooks_come_back_as_written(spark, scratch):
+    text = [" 7030042.0", "a\r\nb <&> \"'", "Straße 汇总", None, "", "0012"]
+    rows = [
+        (name, sheet, i, [*text[: 3 + i], None, "12.5", "-", "1.0E7"])
+        for name in ("a b=1%.xlsx", "é.xlsm")
+        for sheet in ("first & 'one'", "second")
+        for i in range(3)
+    ]
+    table = spark.createDataFrame(rows, "workbook string, sheet string, row_idx int, cells array<string>")
+    workbooks.write_workbooks(table, f"{scratch}/books", numbers_from=3)
+    assert {f for f in os.listdir(f"{scratch}/books") if f[0] != "."} == {"a b=1%.xlsx", "é.xlsm"}
+    found = workbooks.read_workbooks(spark, f"{scratch}/books").collect()
+    assert sorted((r.sheet, r.sheet_idx, r.row_idx, r.cells) for r in found) == sorted(
+        (sheet, int(sheet == "second"), i, cells) for _, sheet, i, cells in rows
+    )
+    with zipfile.ZipFile(f"{scratch}/books/é.xlsm") as zf:
+        assert zf.testzip() is None and b"macroEnabled" in zf.read("[Content_Types].xml")

@@ -45,6 +45,8 @@ CASES = {
     "ordered_split": (features.ordered_split, features.ORDERED_SPLIT_SQL),
     "training_set_split": (features.training_set_split, features.TRAINING_SET_SPLIT_SQL),
     "calendar_features": (features.calendar_features, features.CALENDAR_FEATURES_SQL),
+    "promo_month_flag": (features.promo_month_flag, features.PROMO_MONTH_FLAG_SQL),
+    "promo_uplift": (features.promo_uplift, features.PROMO_UPLIFT_SQL),
     "category_best_row": (features.category_best_row, features.CATEGORY_BEST_ROW_SQL),
     "feature_correlations": (features.feature_correlations, features.FEATURE_CORRELATIONS_SQL),
     "forecast_rmspe": (features.forecast_rmspe, features.FORECAST_RMSPE_SQL),
