@@ -26,13 +26,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockplan.llm.tables import map_texts, stored
+from stockplan.llm.tables import delete_stored, map_texts, stored
 
 # N-grams are counted in so many slots; the table goes to every task.
 SLOTS = 1 << 19
 # Work of verifying one candidate, in prefix entries looked up.
 VERIFY_COST = 20
 MOST_MATCHES = 8
+# Ids that may be sent to every task, some 16 bytes each.
+MOST_SENT = 4_000_000
 # 64-bit words of parity bits for each text.
 PARITY_WORDS = 8
 
@@ -166,23 +168,34 @@ def link_texts(
     """
     counts = _count_slots(docs, n, text_col)
     sketches = stored(_sketches(docs, n, percent, counts, id_col, text_col).withColumnRenamed(id_col, "id"), "sketches")
-    classes = sketches.where("n_shingles > 0").groupBy("n_shingles", "sum_a", "sum_b").agg(F.min("id").alias("class"))
-    members = sketches.select("id", "n_shingles", "sum_a", "sum_b").join(classes, ["n_shingles", "sum_a", "sum_b"], "left")
+    heads = stored(sketches.drop("prefix"), "heads")
+    classes = heads.where("n_shingles > 0").groupBy("n_shingles", "sum_a", "sum_b").agg(F.min("id").alias("class"))
+    members = heads.select("id", "n_shingles", "sum_a", "sum_b").join(classes, ["n_shingles", "sum_a", "sum_b"], "left")
     members = stored(members.select("id", "n_shingles", F.coalesce("class", "id").alias("class")), "classes")
+    one_each = members.where("n_shingles > 0").select(F.col("class").alias("id")).distinct()
 
-    firsts = sketches.join(members.where("n_shingles > 0").select(F.col("class").alias("id")).distinct(), "id", "left_semi")
-    entries = firsts.select("id", "n_shingles", "needed", "base", F.posexplode("prefix").alias("at", "token"))
+    # Most n-grams occur in one text only. To find the others, each entry is shuffled once, as its
+    # n-gram, its text and one small number for how many matches the text and the entry ask for.
+    firsts = sketches.join(one_each, "id", "left_semi")
     level = F.greatest(F.lit(1), F.col("at") - F.col("base") + 2)  # matches needed before this entry counts
-    entries = entries.select("id", F.col("n_shingles").cast("int").alias("size"), "needed", level.alias("level"), "token")
-    hubs = entries.groupBy("token").agg(F.min("id").alias("hub"), F.max("id").alias("last"), F.min("needed").alias("least"))
-    entries = stored(entries.join(hubs.where("hub < last").drop("last"), "token"), "entries")
+    entries = firsts.select("id", "needed", "base", F.posexplode("prefix").alias("at", "token"))
+    dealt = entries.select("token", "id", (F.col("needed") * 16 + level).cast("int").alias("asks")).repartition("token")
+    hubs = dealt.groupBy("token").agg(F.min("id").alias("hub"), F.max("id").alias("last"), F.min("asks").alias("least"))
+    entries = dealt.join(hubs.where("hub < last").drop("last"), "token").select(
+        "token", "id", "hub", *[F.floor(F.col(c) / 16).cast("int").alias(name) for c, name in (("asks", "needed"), ("least", "least"))],
+        (F.col("asks") % 16).alias("level"),
+    )
+    entries = stored(entries, "entries")
+    delete_stored(sketches)
 
     # A pair needs as many matches as the less demanding of its texts. So a text can be in a pair
     # that needs m only if m of its entries count there and have a text that is content with m.
     counts_from = F.greatest("level", "least")
     enough = [F.count_if(counts_from <= m) >= m for m in range(1, MOST_MATCHES + 1)]
-    enough = entries.groupBy("id").agg(reduce(or_, enough).alias("enough")).where("enough").select("id")
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(enough, "id", "left_semi")
+    enough = stored(entries.groupBy("id").agg(reduce(or_, enough).alias("enough")).where("enough").select("id"), "to-verify")
+    # Ids go to the texts as long as they are few; else texts are shuffled to the ids.
+    here = F.broadcast(enough) if enough.count() <= MOST_SENT else enough
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(here, "id", "left_semi")
     sets = stored(map_texts(texts, lambda: lambda t: [[shingles(x, n).view(np.int64) for x in t]], "shingles array<long>", "id"), "sets")
 
     to_hub = entries.where("id <> hub").groupBy("id", "hub").agg(F.count("*").alias("n"))
@@ -194,7 +207,9 @@ def link_texts(
     open_entries = entries.drop("hub", "least").join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = open_entries.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     words = [f"parity_{i}" for i in range(PARITY_WORDS)]
-    parity = firsts.select("id", *[F.get("parity", F.lit(i)).alias(word) for i, word in enumerate(words)]).distinct()
+    parity = heads.join(one_each, "id", "left_semi").select(
+        "id", F.col("n_shingles").cast("int").alias("size"), *[F.get("parity", F.lit(i)).alias(word) for i, word in enumerate(words)]
+    ).distinct()
     open_entries = stored(open_entries.join(mixed.select("token"), "token", "left_semi").join(parity, "id"), "open-entries")
     a, b = open_entries.alias("a"), open_entries.alias("b")
     apart = sum((F.bit_count(F.col(f"a.{word}").bitwiseXOR(F.col(f"b.{word}"))) for word in words), F.lit(0))

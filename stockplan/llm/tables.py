@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,6 +16,8 @@ from stockplan.session import work_path
 
 # Texts handed to a function at once; a bound on what one call holds in memory.
 TEXTS_PER_CALL = 500
+# Where the tables stored in this run lie.
+_PATHS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -22,7 +25,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     there, so losing an executor later never repeats the work before it."""
     path = new_folder(df, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _PATHS[table] = path
+    return table
+
+
+def delete_stored(table: DataFrame) -> None:
+    """Remove what ``stored`` wrote for ``table`` in this run, once nothing reads it any more."""
+    spark = table.sparkSession
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_PATHS.pop(table))
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def new_folder(df: DataFrame, name: str) -> str:
