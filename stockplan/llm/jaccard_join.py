@@ -129,11 +129,19 @@ def _sketches(docs: DataFrame, n: int, percent: int, counts: np.ndarray, id_col:
     return map_texts(docs, setup, columns, id_col, text_col)
 
 
+def _sent(rows: DataFrame) -> DataFrame:
+    """Stored rows of ids, to be sent to every task if they are few. Else what they are joined with
+    is shuffled."""
+    return F.broadcast(rows) if rows.count() <= MOST_SENT else rows
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose sets are alike."""
-    of_a = sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a"))
-    of_b = sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b"))
-    both = pairs.join(of_a, "a").join(of_b, "b")
+    """The pairs (``a``, ``b``) whose sets are alike. Only the sets of ``a`` move to those of ``b``."""
+    pairs = stored(pairs, "pairs")
+    ends = stored(pairs.select(F.col("b").alias("id")).distinct(), "pair-ends")
+    of_a = sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")).join(_sent(pairs), "a")
+    of_b = sets.join(_sent(ends), "id", "left_semi").select(F.col("id").alias("b"), F.col("shingles").alias("set_b"))
+    both = of_a.join(of_b, "b")
     shared = F.size(F.array_intersect("set_a", "set_b")).cast("long")
     both = both.select("a", "b", shared.alias("shared"), (F.size("set_a") + F.size("set_b")).cast("long").alias("sizes"))
     return both.where(100 * F.col("shared") >= percent * (F.col("sizes") - F.col("shared"))).select("a", "b")
@@ -193,9 +201,7 @@ def link_texts(
     counts_from = F.greatest("level", "least")
     enough = [F.count_if(counts_from <= m) >= m for m in range(1, MOST_MATCHES + 1)]
     enough = stored(entries.groupBy("id").agg(reduce(or_, enough).alias("enough")).where("enough").select("id"), "to-verify")
-    # Ids go to the texts as long as they are few; else texts are shuffled to the ids.
-    here = F.broadcast(enough) if enough.count() <= MOST_SENT else enough
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(here, "id", "left_semi")
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(_sent(enough), "id", "left_semi")
     sets = stored(map_texts(texts, lambda: lambda t: [[shingles(x, n).view(np.int64) for x in t]], "shingles array<long>", "id"), "sets")
 
     to_hub = entries.where("id <> hub").groupBy("id", "hub").agg(F.count("*").alias("n"))
