@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockplan.functions import nan_to_null
+from stockplan.operators.tables import greatest_rows
 
 
 def distinct_series(combined: DataFrame) -> DataFrame:
@@ -99,3 +100,43 @@ def parent_rollup(plan: DataFrame, links: DataFrame) -> DataFrame:
             F.coalesce(F.sum(F.when(known, need)), F.lit(0.0)).alias("order_qty"),
         )
     )
+
+
+def reconcile_orders(submitted: DataFrame, planned: DataFrame) -> DataFrame:
+    """What was ordered next to what was planned, per ``sku`` and ``site`` as written.
+
+    Of the ``submitted`` records (with ``record_id``, ``received_at`` and ``site_ordering``) of a
+    pair only the last counts; the ``planned`` quantities of a pair add up. A missing side is null,
+    and counts as 0 in ``difference``.
+    """
+    pair = ["sku", "site"]
+    last = greatest_rows(submitted, pair, F.col("received_at"), [F.col("record_id").desc()])
+    none = F.lit(None).cast("long")
+    sides = last.select(*pair, "record_id", F.col("site_ordering").alias("submitted"), none.alias("planned")).unionByName(
+        planned.groupBy(*pair).agg(F.sum("site_ordering").alias("planned")).select(
+            *pair, none.alias("record_id"), none.alias("submitted"), "planned"
+        )
+    )
+    both = sides.groupBy(*pair).agg(*[F.max(c).alias(c) for c in ("record_id", "submitted", "planned")])
+    return both.withColumn("difference", F.coalesce("submitted", F.lit(0)) - F.coalesce("planned", F.lit(0)))
+
+
+def plan_transfers(balances: DataFrame) -> DataFrame:
+    """Which site sends how much to which short site, per ``p_sku``, given each site's ``balance``.
+
+    The shortest site is served first, by the site with the greatest surplus first. Laid end to
+    end in these orders, shortages and surpluses are stretches of one line, and what a site sends
+    to another is as much as their stretches overlap.
+    """
+
+    def stretches(rows: DataFrame, site: str) -> DataFrame:
+        qty = F.abs("balance")
+        before = Window.partitionBy("p_sku").orderBy(qty.desc(), "site").rowsBetween(Window.unboundedPreceding, 0)
+        end = F.sum(qty).over(before)
+        return rows.select("p_sku", F.col("site").alias(site), (end - qty).alias(f"{site}_low"), end.alias(f"{site}_high"))
+
+    senders = stretches(balances.where("balance > 0"), "from_site")
+    receivers = stretches(balances.where("balance < 0"), "to_site")
+    overlap = F.least("from_site_high", "to_site_high") - F.greatest("from_site_low", "to_site_low")
+    moves = senders.join(receivers, "p_sku").withColumn("qty", overlap.cast("long"))
+    return moves.where("qty > 0").select("p_sku", "from_site", "to_site", "qty")

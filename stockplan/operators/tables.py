@@ -60,16 +60,18 @@ def count_once(df: DataFrame, value: str, keys: Sequence[str], position: str, na
     )
 
 
-def greatest_rows(df: DataFrame, key: str, value: Column, ties: Sequence[Column] = ()) -> DataFrame:
-    """One whole row per ``key``: that with the greatest ``value``, a number, date or time, and
-    among equal ones the first in the order of ``ties``. Rows without a value come last.
+def greatest_rows(df: DataFrame, keys: str | Sequence[str], value: Column, ties: Sequence[Column] = ()) -> DataFrame:
+    """One whole row per value of ``keys``: that with the greatest ``value``, a number, date or time,
+    and among equal ones the first in the order of ``ties``. Rows without a value come last.
 
     The greatest values are found by a hash aggregate, which sorts nothing and needs one small row
     per key and task. Only the rows that hold them are ordered, and each task keeps one of those
     per key before they are shuffled.
     """
+    keys = [keys] if isinstance(keys, str) else list(keys)
     valued = df.withColumn("value_", value)
-    top = valued.groupBy(F.col(key).alias("key_")).agg(F.max("value_").alias("top_"))
-    holds = F.col(key).eqNullSafe(F.col("key_")) & F.col("value_").eqNullSafe(F.col("top_"))
-    in_order = Window.partitionBy(key).orderBy(*(ties or [F.lit(0)]))
+    top = valued.groupBy(*[F.col(k).alias(f"{k}_") for k in keys]).agg(F.max("value_").alias("top_"))
+    same = [F.col(k).eqNullSafe(F.col(f"{k}_")) for k in keys]
+    holds = reduce(Column.__and__, same, F.col("value_").eqNullSafe(F.col("top_")))
+    in_order = Window.partitionBy(*keys).orderBy(*(ties or [F.lit(0)]))
     return valued.join(top, holds).withColumn("place_", F.row_number().over(in_order)).where("place_ = 1").select(df.columns)

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockplan.functions import snapshot_date
 from stockplan.operators import stock as stock_ops
+from stockplan.operators.tables import greatest_rows
 from stockplan.session import job_path
 from stockplan.sources import archives, workbooks
 from stockplan.sources.tables import read_table
@@ -62,6 +64,57 @@ def drop_to_inventory(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def delivery_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Every delivery archive loaded into the stock history, one for each date, with what it brought.
+
+    An archive that cannot be read is set aside with the reason and stops nothing. Of several for
+    one date the newest is loaded; it takes the place of what the history held for that date."""
+    drops = read_table(spark, folder, "drop_archives").select("path", "modification_time", "content")
+    members = archives.extract_archives(drops, "gbk", keep_errors=True)
+    listing, decoded = (job_path(spark, "drops", name, folder) for name in ("listed", "decoded"))
+    write_table(members.select("path", "member", "error"), listing)
+    books = workbooks.workbook_members(members, (".xlsx",))
+    write_table(workbooks.decode_workbooks(books, keep_errors=True), decoded)
+    rows, listed = spark.read.parquet(decoded), spark.read.parquet(listing)
+
+    of_book = listed.where("member IS NOT NULL").select("path", F.concat("path", F.lit("!"), "member").alias("workbook"))
+    of_book = of_book.where(F.col("workbook").endswith(".xlsx"))
+    broken = rows.where("error IS NOT NULL").select("workbook", "error").join(of_book, "workbook")
+    reasons = listed.where("error IS NOT NULL").select("path", "error").unionByName(broken.select("path", "error"))
+    reasons = reasons.groupBy("path").agg(F.min("error").alias("error"))
+    found = of_book.select("path").distinct().withColumn("has_book", F.lit(True))
+    judged = (
+        drops.select("path", "modification_time", snapshot_date(F.col("path")).alias("snapshot_date"))
+        .join(reasons, "path", "left")
+        .join(found, "path", "left")
+    )
+    reason = F.when(F.col("snapshot_date").isNull(), "no date in its name").otherwise(
+        F.coalesce("error", F.when(F.col("has_book").isNull(), "no workbook"))
+    )
+    report = job_path(spark, "drops", "judged", folder)
+    write_table(judged.select("path", "modification_time", "snapshot_date", reason.alias("reason")), report)
+    judged = spark.read.parquet(report)
+    write_table(judged.where("reason IS NOT NULL"), job_path(spark, "quarantine", "deliveries", folder))
+    sound = judged.where("reason IS NULL")
+    loaded = greatest_rows(sound, "snapshot_date", F.col("modification_time"), [F.col("path").desc()])
+
+    stock = stock_ops.load_stock_workbook(rows.where("error IS NULL").drop("error"), path="workbook")
+    stock = stock.join(of_book.select(F.col("workbook").alias("path"), F.col("path").alias("archive")), "path")
+    history = stock.join(loaded.select(F.col("path").alias("archive"), "snapshot_date"), "archive").drop("archive")
+    write_partitions(history, job_path(spark, "tables", "stock_history", folder), ["snapshot_date"])
+
+    brought = stock.groupBy(F.col("archive").alias("path")).agg(
+        F.count("*").alias("lines"), F.sum("storage_to_send").alias("storage_to_send")
+    )
+    newest = loaded.select("path", F.lit("loaded").alias("newest"))
+    failed = F.col("reason").isNotNull()
+    counts = [F.when(~failed, F.coalesce(c, F.lit(0))).cast("long").alias(c) for c in ("lines", "storage_to_send")]
+    status = F.when(failed, "failed").otherwise(F.coalesce("newest", F.lit("superseded")))
+    return judged.join(newest, "path", "left").join(brought, "path", "left").select(
+        "path", "snapshot_date", status.alias("status"), *counts
+    )
+
+
 def _empty_inventory(spark: SparkSession) -> DataFrame:
     cols = ", ".join(
         f"{c} {'int' if c == 'row_idx' else 'long' if c in stock_ops.QUANTITIES or c.startswith('storage') else 'string'}"

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockplan.operators import ordering as ops
+from stockplan.operators.common import months_from
 from stockplan.plans import params as P
-from stockplan.plans.demand import COMBINED_CTE, SKU_MAP_LOAD_SQL, combined_forecast, sku_map_load
-from stockplan.plans.stock import POSITION_CTE, stock_position
+from stockplan.plans.demand import COMBINED_CTE, SKU_MAP_LOAD_SQL, combined_forecast, forecast_load, sku_map_load
+from stockplan.plans.stock import POSITION_CTE, domestic_stock, stock_position, stock_summary
 from stockplan.session import job_path
 from stockplan.sources.writers import write_table
 
@@ -60,6 +62,21 @@ def parent_order_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return ops.parent_rollup(order_plan_frame(spark, folder), sku_map_load(spark, folder))
 
 
+def site_balances(spark: SparkSession, folder: str) -> DataFrame:
+    """Per parent SKU and site, the stock pool less the demand of the whole horizon."""
+    pools = stock_summary(spark, folder).select("p_sku", "site", F.col("storage").alias("balance")).distinct()
+    last = months_from(P.HORIZON_START, P.HORIZON_MONTHS)[-1]
+    parents = domestic_stock(spark, folder).where("p_sku IS NOT NULL").select(F.col("ssku").alias("sku"), "p_sku")
+    demand = forecast_load(spark, folder).where(F.col("month") == F.lit(last)).join(parents, "sku")
+    both = pools.unionByName(demand.select("p_sku", "site", (-F.col("cum_qty")).alias("balance")))
+    return both.groupBy("p_sku", "site").agg(F.sum("balance").alias("balance"))
+
+
+def stock_transfer_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Which sites can cover which other sites' shortages before anything is ordered."""
+    return ops.plan_transfers(site_balances(spark, folder))
+
+
 PARENT_ORDER_ROLLUP_SQL = f"""
 WITH plan AS ({ORDER_PLAN_SQL}), links AS ({SKU_MAP_LOAD_SQL}),
 needs AS (SELECT sku, max(total_ordering) AS total FROM plan GROUP BY sku),

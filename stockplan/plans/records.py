@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from stockplan.operators import validation
+from stockplan.operators import ordering, validation
 from stockplan.plans import params as P
 from stockplan.plans.demand import sku_map_load
 from stockplan.plans.ordering import order_plan_frame
@@ -36,6 +36,13 @@ def order_plan_records(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+def order_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Submitted orders compared with the order plan, per SKU and site."""
+    received = read_table(spark, folder, "order_records").select("record_id", "received_at")
+    submitted = order_records_conform(spark, folder).where("valid").join(received, "record_id")
+    return ordering.reconcile_orders(submitted, order_plan_records(spark, folder))
+
+
 def typed_table_write(spark: SparkSession, folder: str) -> DataFrame:
     """Column types the order-plan table is created with. When the session names a database
     (``spark.stockplan.jdbc.url``, plus ``spark.stockplan.jdbc.table``), the table is created

@@ -88,6 +88,9 @@ JOBS = {
     "po_strict_stream": events.po_strict_stream,
     "po_open_triggers": events.po_open_triggers,
     "po_state_notices": events.po_state_notices,
+    "delivery_backfill": io.delivery_backfill,
+    "order_reconciliation": records.order_reconciliation,
+    "stock_transfer_plan": ordering.stock_transfer_plan,
     "daily_shortage_run": shortage.daily_shortage_run,
     "parent_order_rollup": ordering.parent_order_rollup,
     "stock_cover_days": stock.stock_cover_days,

@@ -49,9 +49,18 @@ def latest_drop(archives: DataFrame) -> DataFrame:
 CHUNK_BYTES = 64 << 20
 
 
-def _expand(encoding: str, chunk_bytes: int = CHUNK_BYTES):
+def _expand(encoding: str, chunk_bytes: int = CHUNK_BYTES, keep_errors: bool = False):
     columns = ["path", "member", "is_dir", "size", "content"]
 
+    def expand_or_tell(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for i in range(len(pdf)):
+                try:
+                    for members in expand(iter([pdf.iloc[i : i + 1]])):
+                        yield members.assign(error=None)
+                except Exception as error:  # whatever is wrong with an archive, the others go on
+                    yield pd.DataFrame([(pdf["path"].iloc[i], None, None, None, None, repr(error))], columns=[*columns, "error"])
+
     def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             for path, content in zip(pdf["path"], pdf["content"]):
@@ -68,23 +77,27 @@ def _expand(encoding: str, chunk_bytes: int = CHUNK_BYTES):
                 if rows:
                     yield pd.DataFrame(rows, columns=columns)
 
-    return expand
+    return expand_or_tell if keep_errors else expand
 
 
 def extract_archives(
-    archives: DataFrame, encoding: str = "gbk", partitions: int | None = None, chunk_bytes: int = CHUNK_BYTES
+    archives: DataFrame,
+    encoding: str = "gbk",
+    partitions: int | None = None,
+    chunk_bytes: int = CHUNK_BYTES,
+    keep_errors: bool = False,
 ) -> DataFrame:
     """One row per entry of each zip: ``path, snapshot_date, member, is_dir, size, content``.
 
     Entry names without the UTF-8 flag are decoded with ``encoding`` (GBK by default);
     ``is_dir`` is true exactly when the name ends with ``/`` (an empty file is not a folder);
     folders carry no content. ``partitions`` spreads archives over that many tasks first;
-    members leave each task in frames of about ``chunk_bytes`` of content.
+    members leave each task in frames of about ``chunk_bytes`` of content. An unreadable archive
+    fails the job; with ``keep_errors`` it gives a row without member that names the ``error``.
     """
     src = archives.select("path", "content")
     if partitions:
         src = src.repartition(partitions, "path")
-    members = src.mapInPandas(_expand(encoding, chunk_bytes), MEMBER_SCHEMA)
-    return members.select(
-        "path", snapshot_date(F.col("path")).alias("snapshot_date"), "member", "is_dir", "size", "content"
-    )
+    schema = f"{MEMBER_SCHEMA}, error string" if keep_errors else MEMBER_SCHEMA
+    members = src.mapInPandas(_expand(encoding, chunk_bytes, keep_errors), schema)
+    return members.select("path", snapshot_date(F.col("path")).alias("snapshot_date"), *members.columns[1:])

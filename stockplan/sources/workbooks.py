@@ -131,21 +131,34 @@ def decode_workbook(data: bytes) -> Iterator[tuple[str, int, int, int, list]]:
                     elem.clear()
 
 
+_ROW_COLUMNS = ("workbook", "sheet", "sheet_idx", "sheet_count", "row_idx", "cells")
+
+
 def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         for workbook, content in zip(pdf["workbook"], pdf["content"]):
             for rows in batched(decode_workbook(bytes(content)), _ROWS_HELD):
-                yield pd.DataFrame(
-                    [(workbook, *row) for row in rows],
-                    columns=["workbook", "sheet", "sheet_idx", "sheet_count", "row_idx", "cells"],
-                )
+                yield pd.DataFrame([(workbook, *row) for row in rows], columns=_ROW_COLUMNS)
 
 
-def decode_workbooks(files: DataFrame, name: str = "workbook", content: str = "content") -> DataFrame:
-    """Decode every workbook of ``files`` (columns ``name`` and ``content``) into rows."""
-    return files.select(F.col(name).alias("workbook"), F.col(content).alias("content")).mapInPandas(
-        _decode_batches, ROW_SCHEMA
-    )
+def _decode_or_tell(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        for i in range(len(pdf)):
+            try:
+                for rows in _decode_batches(iter([pdf.iloc[i : i + 1]])):
+                    yield rows.assign(error=None)
+            except Exception as error:  # whatever is wrong with a workbook, the others go on
+                row = (pdf["workbook"].iloc[i], None, None, None, None, None, repr(error))
+                yield pd.DataFrame([row], columns=[*_ROW_COLUMNS, "error"])
+
+
+def decode_workbooks(files: DataFrame, name: str = "workbook", content: str = "content", keep_errors: bool = False) -> DataFrame:
+    """Decode every workbook of ``files`` (columns ``name`` and ``content``) into rows. One that is
+    unreadable fails the job; with ``keep_errors`` it gives a last row that names the ``error``."""
+    books = files.select(F.col(name).alias("workbook"), F.col(content).alias("content"))
+    if keep_errors:
+        return books.mapInPandas(_decode_or_tell, f"{ROW_SCHEMA}, error string")
+    return books.mapInPandas(_decode_batches, ROW_SCHEMA)
 
 
 def workbook_members(members: DataFrame, suffixes: Sequence[str] = (".xlsx", ".xlsm")) -> DataFrame:
