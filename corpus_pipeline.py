@@ -39,18 +39,23 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies, that with the smallest id."""
-    rows = stored(docs.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
-    groups = jaccard_join.link_texts(rows, id_col="row").join(rows.select("row", "doc_id"), "row")
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("document"))
+    rows = stored(numbered, "numbered-documents")
+    groups = jaccard_join.link_texts(rows.select("row", "document.text"), id_col="row")
+    groups = groups.join(rows.select("row", F.col("document.doc_id").alias("doc_id")), "row")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
     firsts = groups.groupBy("component_id").agg(F.min_by("row", order).alias("row")).select("row")
-    return rows.join(stored(firsts, "kept"), "row", "left_semi").select(docs.columns)
+    return rows.join(stored(firsts, "kept"), "row", "left_semi").select("document.*")
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with secrets in their texts replaced by a mark."""
     found = secret_ledger.scan_versions(whole_rows(docs), new_folder(docs, "secret-ledger"), id_col="row")
-    marked = found.select("row.*", "secrets").withColumn("text", secret_ledger.redacted("text", "secrets"))
-    return marked.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    marked = found.select("row", secret_ledger.redacted("row.text", "secrets").alias("text"))
+    row = F.col("row").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        row = row.withField("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    return marked.select(row.alias("row")).select("row.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

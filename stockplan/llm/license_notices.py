@@ -41,7 +41,7 @@ class _Finder:
         self.notices = notices
         self.errors = [int(len(n.phrase) * error_rate) for n in notices]
         self.patterns = [
-            regex.compile(rf"(?b)(?<![^ ])(?:{regex.escape(n.phrase, literal_spaces=True)}){{e<={k}}}(?![^ ])")
+            regex.compile(rf"(?e)(?<![^ ])(?:{regex.escape(n.phrase, literal_spaces=True)}){{e<={k}}}(?![^ ])")
             for n, k in zip(notices, self.errors)
         ]
         seeds: dict[str, list[tuple[int, int]]] = {}
@@ -89,14 +89,10 @@ class _Finder:
             while j < len(taken) and taken[j][0] < b:  # what exact matches hold is not searched again
                 free.append((a, taken[j][0]))
                 a, j = taken[j][1], j + 1
-            parts = [*free, (a, b)]
-            while parts:
-                low, high = parts.pop()
-                match = self.patterns[i].search(text, low, high) if high - low >= size - k else None
-                if match and match.end() > match.start():
+            for low, high in [*free, (a, b)]:
+                while high - low >= size - k and (match := self.patterns[i].search(text, low, high)):
                     yield i, sum(match.fuzzy_counts), match.start(), match.end()
-                    # It is the best match of this part, so there may be others on both sides.
-                    parts += [(low, match.start()), (match.end(), high)]
+                    low = match.end()
 
     def __call__(self, texts: list[str]) -> tuple[list, list]:
         counts, notices = [], []

@@ -27,15 +27,15 @@ RECORDS_PER_FILE = 2000
 
 
 def find_revisits(pages: DataFrame, least_bytes: int = 1000) -> DataFrame:
-    """The pages (``page_id``) whose ``html`` repeats that of another page and has at least
-    ``least_bytes`` bytes, with ``refers_to``, the largest page id that has this payload.
-    Null payloads count as empty."""
+    """The payloads, by ``page_id`` and ``digest``, that repeat that of another page and have at
+    least ``least_bytes`` bytes, with ``refers_to``, the largest page id that has this payload.
+    Null payloads count as empty. A page without id repeats nothing."""
     html = F.coalesce("html", F.lit(""))
     headers = pages.select("page_id", F.sha1(html).alias("digest"), F.octet_length(html).alias("bytes"))
     headers = headers.where(F.col("bytes") >= least_bytes)
     originals = headers.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n"))
     repeated = originals.where(F.col("n") > 1)
-    return headers.join(repeated, "digest").where("page_id <> refers_to").select("page_id", "refers_to")
+    return headers.join(repeated, "digest").where("page_id <> refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
 def write_archives(pages: DataFrame, path: str, date: str, least_bytes: int = 1000) -> None:
@@ -43,12 +43,13 @@ def write_archives(pages: DataFrame, path: str, date: str, least_bytes: int = 10
     files in the new folder ``path``; ``date`` is the records' time (ISO 8601, UTC).
 
     Null urls and payloads are written as empty. Repeated rows of a page give repeated
-    records. An empty table gives no record.
+    records, and pages that share an id keep their own payloads. An empty table gives no record.
     """
     # The revisits are stored first, so that the planner knows their size: if they are few,
     # the payloads are written from where they are read.
     revisits = stored(find_revisits(pages, least_bytes), "revisits")
-    records = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), "html").join(revisits, "page_id", "left")
+    digest = F.sha1(F.coalesce("html", F.lit(""))).alias("digest")
+    records = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), "html", digest).join(revisits, ["page_id", "digest"], "left")
     key = F.to_json(F.struct("page_id", "refers_to", "url")).alias("key")
 
     def setup():
@@ -61,8 +62,8 @@ def write_archives(pages: DataFrame, path: str, date: str, least_bytes: int = 10
     members.select(value).write.option("lineSep", "\0").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
 
 
-def _record_id(page_id: int) -> str:
-    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_OID, str(page_id))}>"
+def _record_id(page_id: int | None, digest: str) -> str:
+    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_OID, f'{page_id} {digest}')}>"
 
 
 def _member(html: str, key: str, date: str) -> bytes:
@@ -72,21 +73,21 @@ def _member(html: str, key: str, date: str) -> bytes:
     page = json.loads(key)
     payload = html.encode("utf-8", "replace")
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
-    original = page.get("refers_to")
+    page_id, original, digest = page.get("page_id"), page.get("refers_to"), b32encode(sha1(payload).digest()).decode()
     block = http if original is not None else http + payload
     headers = [
         "WARC/1.1",
         f"WARC-Type: {'response' if original is None else 'revisit'}",
-        f"WARC-Record-ID: {_record_id(page['page_id'])}",
+        f"WARC-Record-ID: {_record_id(page_id, digest)}",
         f"WARC-Target-URI: {' '.join(page['url'].split())}",
         f"WARC-Date: {date}",
-        f"WARC-Payload-Digest: sha1:{b32encode(sha1(payload).digest()).decode()}",
-        f"X-Page-ID: {page['page_id']}",
+        f"WARC-Payload-Digest: sha1:{digest}",
+        f"X-Page-ID: {'' if page_id is None else page_id}",
         "Content-Type: application/http; msgtype=response",
         f"Content-Length: {len(block)}",
     ]
     if original is not None:
-        headers[4:4] = [f"WARC-Profile: {PROFILE}", f"WARC-Refers-To: {_record_id(original)}"]
+        headers[4:4] = [f"WARC-Profile: {PROFILE}", f"WARC-Refers-To: {_record_id(original, digest)}"]
     record = "\r\n".join(headers).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
     member = gzip.compress(record, 6, mtime=0)
     if member[-1]:  # a record of 16 MB or more: an empty member after it ends with zero
@@ -132,7 +133,7 @@ def _records(compressed: io.BytesIO) -> Iterator[dict]:
             payload = None if revisit else block.read()
             stated = b32decode(headers["WARC-Payload-Digest"].removeprefix("sha1:")).hex()
             yield {
-                "page_id": int(headers["X-Page-ID"]),
+                "page_id": int(headers["X-Page-ID"]) if headers["X-Page-ID"] else None,
                 "url": headers["WARC-Target-URI"],
                 "record_id": headers["WARC-Record-ID"],
                 "record_type": headers["WARC-Type"],

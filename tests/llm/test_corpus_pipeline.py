@@ -25,3 +25,18 @@ def test_stages_keep_rows_with_null_and_repeated_ids(spark, data_root):
     both = docs.union(docs.withColumn("doc_id", F.lit(None).cast(docs.schema["doc_id"].dataType)))
     kept = corpus_pipeline.good_quality(spark, both, folder)
     assert kept.where("doc_id IS NULL").count() == kept.where("doc_id IS NOT NULL").count() > 0
+
+
+def test_stages_return_columns_of_any_name(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    docs = spark.read.parquet(f"{folder}/documents.parquet").drop("n_chars")
+    names = ("row", "secrets", "document", "kept", "score", "id")
+    extra = docs.withColumns({name: F.concat(F.lit(name), F.col("doc_id")) for name in names})
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        out = stage(spark, extra, folder)
+        assert out.columns == extra.columns
+        rows = out.collect()
+        assert rows and all(r[name] == f"{name}{r.doc_id}" for r in rows for name in names)
+    assert corpus_pipeline.packed(spark, extra.limit(20), folder).count() >= 20
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, extra.limit(0), folder).count() == 0

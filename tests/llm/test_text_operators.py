@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import os
 import random
+import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -139,6 +141,30 @@ def test_archives_store_each_payload_once(spark, scratch):
     assert warc_revisits.read_archives(spark, f"{scratch}/none").count() == 0
 
 
+def test_archives_keep_the_payloads_of_pages_that_share_an_id(spark, scratch):
+    large, own = "<p>é</p>" * 200, "<p>x</p>" * 300
+    pages = [(1, large), (1, own), (9, large), (9, own[8:]), (2, large), (2, large), (None, large), (None, "a")]
+    docs = spark.createDataFrame([(i, "u", html) for i, html in pages], "page_id long, url string, html string")
+    warc_revisits.write_archives(docs, f"{scratch}/a", "2021-06-01T00:00:00Z")
+    records = warc_revisits.read_archives(spark, f"{scratch}/a")
+    held = {r.payload.decode() for r in records.collect() if r.payload is not None}
+    assert held == {html for _, html in pages}
+    found = warc_revisits.resolve_revisits(records).collect()
+    assert len(found) == len(pages)
+    assert sorted((r.page_id, r.refers_to) for r in found if r.record_type == "revisit") == [(1, 9), (2, 9), (2, 9)]
+
+
+def test_long_repetitive_texts_take_linear_time():
+    # Notices, some misspelt, and the beginning of a token again and again, made up for the test.
+    finder = license_notices._Finder((Notice("general public license", "gpl"),), 0.1)
+    started = time.process_time()
+    _, [found] = finder(["general public licence " * 40_000])
+    assert len(found) == 40_000
+    rule = next(r for r in secret_ledger.RULES if r.kind == "web_token")
+    assert list(secret_ledger._matches(re.compile(rule.pattern, re.ASCII), rule, "eyJ" * 300_000)) == []
+    assert time.process_time() - started < 60
+
+
 def test_quality_counts_and_verdicts(spark):
     rng = random.Random(3)
     good = [" ".join(rng.choices([f"good{i}" for i in range(200)], k=300)) for _ in range(60)]
