@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockplan.llm import importance_quality, jaccard_join, language_id, queries, secret_ledger
-from stockplan.llm.tables import new_folder, stored
+from stockplan.llm.tables import new_folder, sent_if_few, stored
 from stockplan.sources.tables import read_table
 
 # Texts less like their language than this are in none of the languages learnt.
@@ -45,7 +45,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     groups = groups.join(rows.select("row", F.col("document.doc_id").alias("doc_id")), "row")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
     firsts = groups.groupBy("component_id").agg(F.min_by("row", order).alias("row")).select("row")
-    return rows.join(stored(firsts, "kept"), "row", "left_semi").select("document.*")
+    return rows.join(sent_if_few(stored(firsts, "kept")), "row", "left_semi").select("document.*")
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

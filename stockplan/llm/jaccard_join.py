@@ -26,15 +26,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockplan.llm.tables import delete_stored, map_texts, stored
+from stockplan.llm.tables import delete_stored, map_texts, sent_if_few, stored
 
 # N-grams are counted in so many slots; the table goes to every task.
 SLOTS = 1 << 19
 # Work of verifying one candidate, in prefix entries looked up.
 VERIFY_COST = 20
 MOST_MATCHES = 8
-# Ids that may be sent to every task, some 16 bytes each.
-MOST_SENT = 4_000_000
 # 64-bit words of parity bits for each text.
 PARITY_WORDS = 8
 
@@ -129,18 +127,12 @@ def _sketches(docs: DataFrame, n: int, percent: int, counts: np.ndarray, id_col:
     return map_texts(docs, setup, columns, id_col, text_col)
 
 
-def _sent(rows: DataFrame) -> DataFrame:
-    """Stored rows of ids, to be sent to every task if they are few. Else what they are joined with
-    is shuffled."""
-    return F.broadcast(rows) if rows.count() <= MOST_SENT else rows
-
-
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose sets are alike. Only the sets of ``a`` move to those of ``b``."""
     pairs = stored(pairs, "pairs")
     ends = stored(pairs.select(F.col("b").alias("id")).distinct(), "pair-ends")
-    of_a = sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")).join(_sent(pairs), "a")
-    of_b = sets.join(_sent(ends), "id", "left_semi").select(F.col("id").alias("b"), F.col("shingles").alias("set_b"))
+    of_a = sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")).join(sent_if_few(pairs), "a")
+    of_b = sets.join(sent_if_few(ends), "id", "left_semi").select(F.col("id").alias("b"), F.col("shingles").alias("set_b"))
     both = of_a.join(of_b, "b")
     shared = F.size(F.array_intersect("set_a", "set_b")).cast("long")
     both = both.select("a", "b", shared.alias("shared"), (F.size("set_a") + F.size("set_b")).cast("long").alias("sizes"))
@@ -180,11 +172,11 @@ def link_texts(
     classes = heads.where("n_shingles > 0").groupBy("n_shingles", "sum_a", "sum_b").agg(F.min("id").alias("class"))
     members = heads.select("id", "n_shingles", "sum_a", "sum_b").join(classes, ["n_shingles", "sum_a", "sum_b"], "left")
     members = stored(members.select("id", "n_shingles", F.coalesce("class", "id").alias("class")), "classes")
-    one_each = members.where("n_shingles > 0").select(F.col("class").alias("id")).distinct()
+    one_each = stored(members.where("n_shingles > 0").select(F.col("class").alias("id")).distinct(), "one-of-each")
 
     # Most n-grams occur in one text only. To find the others, each entry is shuffled once, as its
     # n-gram, its text and one small number for how many matches the text and the entry ask for.
-    firsts = sketches.join(one_each, "id", "left_semi")
+    firsts = sketches.join(sent_if_few(one_each), "id", "left_semi")
     level = F.greatest(F.lit(1), F.col("at") - F.col("base") + 2)  # matches needed before this entry counts
     entries = firsts.select("id", "needed", "base", F.posexplode("prefix").alias("at", "token"))
     dealt = entries.select("token", "id", (F.col("needed") * 16 + level).cast("int").alias("asks")).repartition("token")
@@ -201,7 +193,7 @@ def link_texts(
     counts_from = F.greatest("level", "least")
     enough = [F.count_if(counts_from <= m) >= m for m in range(1, MOST_MATCHES + 1)]
     enough = stored(entries.groupBy("id").agg(reduce(or_, enough).alias("enough")).where("enough").select("id"), "to-verify")
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(_sent(enough), "id", "left_semi")
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(sent_if_few(enough), "id", "left_semi")
     sets = stored(map_texts(texts, lambda: lambda t: [[shingles(x, n).view(np.int64) for x in t]], "shingles array<long>", "id"), "sets")
 
     to_hub = entries.where("id <> hub").groupBy("id", "hub").agg(F.count("*").alias("n"))

@@ -16,6 +16,8 @@ from stockplan.session import work_path
 
 # Texts handed to a function at once; a bound on what one call holds in memory.
 TEXTS_PER_CALL = 500
+# Ids that may be sent to every task, some 16 bytes each.
+MOST_SENT = 4_000_000
 # Where the tables stored in this run lie.
 _PATHS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -37,6 +39,12 @@ def delete_stored(table: DataFrame) -> None:
     path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def sent_if_few(rows: DataFrame) -> DataFrame:
+    """Stored rows of one or two ids, to be sent to every task if they are few. Else they stay as
+    they are, and what they are joined with is shuffled."""
+    return F.broadcast(rows) if rows.count() <= MOST_SENT else rows
+
+
 def new_folder(df: DataFrame, name: str) -> str:
     """A path on shared storage that no other run uses."""
     return work_path(df.sparkSession, "llm", f"{name}-{uuid.uuid4().hex}")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from stockplan.llm import imatch, importance_quality, jaccard_join, language_id, license_notices, piece_sampling, queries
-from stockplan.llm import secret_ledger, sequence_packing, shard_balance, warc_revisits
+from stockplan.llm import secret_ledger, sequence_packing, shard_balance, tables, warc_revisits
 from stockplan.llm.license_notices import Notice
 
 COLUMNS = "doc_id long, text string, ids string, score string, word string"
@@ -241,7 +241,9 @@ def test_best_fit_takes_the_fullest_sequence_that_fits():
     assert [bins.place(n) for n in (6, 7, 3, 4, 9, 8, 2)] == [(0, 0), (1, 0), (1, 7), (0, 6), (2, 0), (3, 0), (3, 8)]
 
 
-def test_linked_groups_equal_brute_force(spark):
+@pytest.mark.parametrize("most_sent", [0, 1000])
+def test_linked_groups_equal_brute_force(spark, monkeypatch, most_sent):
+    monkeypatch.setattr(tables, "MOST_SENT", most_sent)
     rng = random.Random(4)
     words = [f"w{i}" for i in range(3000)]
     texts = []
