@@ -6,7 +6,7 @@ so Catalyst can push filters into scans, prune columns and pick join strategies.
 
 import sys
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"
 
 
 def _ship_code_by_value() -> None:
