@@ -22,11 +22,13 @@ from sentencepiece import SentencePieceProcessor
 
 from stockplan.llm.tables import map_texts
 
-# Distinct words whose lattices one task remembers.
-REMEMBERED = 500_000
+# Edges of lattices that one task remembers, 12 bytes each, before it starts afresh.
+REMEMBERED = 6_000_000
 SPACE = "▁"
 # Stands for a written U+2581, which would otherwise decode as a space. No text holds it.
 _WRITTEN_SPACE = "\ud800"
+# Stands before each word in a row of words.
+_MARK = "\ud801"
 _STOPS = ".,!?;:"
 
 
@@ -43,8 +45,13 @@ class Vocabulary:
         self.pieces = {model.id_to_piece(i): (i, (2 + rank) ** (-1 / temperature)) for rank, i in enumerate(ranked)}
         self.byte_weight = (2 + len(ranked)) ** (-1 / temperature)
         self.longest = max(map(len, self.pieces))
-        # Endings of pieces that are no pieces themselves have no weight.
-        self.endings = {p[n:]: (0, 0.0) for p in self.pieces for n in range(1, len(p))} | self.pieces
+        # Beginnings of pieces are numbered; a beginning and the next character lead to a longer one.
+        beginnings = {"": 0}
+        for piece in self.pieces:
+            for n in range(1, len(piece) + 1):
+                beginnings.setdefault(piece[:n], len(beginnings))
+        leads = sorted((beginnings[p[:-1]] << 21 | ord(p[-1]), n, *self.pieces.get(p, (-1, 0.0))) for p, n in beginnings.items() if p)
+        self.leads, self.led, self.ids, self.weights = (np.array(x) for x in zip(*leads))
         self.texts = {i: p.replace(SPACE, " ").encode() for p, (i, _) in self.pieces.items()}
         self.texts |= {i: bytes([b]) for b, i in self.bytes.items()}
         # Words end before a space or line end, and before a stop if no piece crosses there.
@@ -54,6 +61,21 @@ class Vocabulary:
         letter = rf"[^\W\d_{re.escape(crossed)}]"
         self.word = re.compile(rf"{SPACE}*{letter}+(?=[{_STOPS}{SPACE}\n]|$)|\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
 
+    def edges(self, characters: np.ndarray) -> list[tuple[np.ndarray, ...]]:
+        """For each length from 1, the pieces found in a row of characters: the place before each,
+        its last place, its id and its weight."""
+        found, start, reached = [], np.arange(len(characters) - 1), np.zeros(len(characters) - 1, np.int64)
+        for length in range(1, self.longest + 1):
+            inside = start + length < len(characters)
+            start, reached = start[inside], reached[inside]
+            key = reached << 21 | characters[start + length]
+            at = np.minimum(np.searchsorted(self.leads, key), len(self.leads) - 1)
+            leads = self.leads[at] == key
+            start, at = start[leads], at[leads]
+            reached, whole = self.led[at], self.ids[at] >= 0
+            found.append((start[whole], start[whole] + length, self.ids[at[whole]], self.weights[at[whole]]))
+        return found
+
     def decode(self, ids) -> str:
         """The text of a segmentation, without the space that encoding puts in front."""
         return b"".join([self.texts[i] for i in ids]).decode()[1:]
@@ -76,52 +98,89 @@ class _Lattices(dict):
         self.clear()
         self.last, self.below, self.piece, self.before = array("i"), array("f"), array("i"), array("i")
 
-    def __missing__(self, word: str) -> int:
-        """Forward filtering: add the word's nodes, and weigh each by the ways that lead to it."""
-        vocabulary, longest = self.vocabulary, self.vocabulary.longest
-        ending, single = vocabulary.endings.get, vocabulary.pieces
-        weights, nodes = [1.0], [-1]
-        lasts, below, pieces, before = [], [], [], []
-        node, edge = len(self.last), len(self.piece) - 1
-        for end in range(1, len(word) + 1):
-            total, held = 0.0, []
-            if word[end - 1] not in single:  # written as bytes; all but the last have nodes of their own
-                character = SPACE if word[end - 1] == _WRITTEN_SPACE else word[end - 1]
-                *first, last = (vocabulary.bytes[b] for b in character.encode())
-                came = nodes[-1]
-                for byte in first:
-                    below.append(0.0)
-                    pieces.append(byte)
-                    before.append(came)
-                    lasts.append(edge + len(pieces))
-                    came, node = node, node + 1
-                held.append(0.0)
-                pieces.append(last)
-                before.append(came)
-                total = weights[-1] * vocabulary.byte_weight
-            for start in range(end - 1, max(end - longest, 0) - 1, -1):
-                piece = ending(word[start:end])
-                if piece is None:
-                    break
-                number, weight = piece
-                if weight:
-                    held.append(total)
-                    total += weights[start] * weight
-                    pieces.append(number)
-                    before.append(nodes[start])
-            below += [way / total for way in held] if len(held) > 1 else held
-            lasts.append(edge + len(pieces))
-            nodes.append(node)
-            node += 1
-            weights.append(total)
-            if total < 1e-200:  # only the ratios of those still in reach count
-                weights[-longest:] = [weight * 1e200 for weight in weights[-longest:]]
-        self.last.extend(lasts)
-        self.below.extend(below)
-        self.piece.extend(pieces)
-        self.before.extend(before)
-        self[word] = nodes[-1]
-        return nodes[-1]
+    def learn(self, words: list[str]) -> None:
+        """Add the lattices of new words, all at once.
+
+        The words stand in one row of characters, each behind a mark. A place is the character
+        that ends there; a mark is the start of its word.
+        """
+        vocabulary = self.vocabulary
+        row = "".join([_MARK + word for word in words])
+        characters = np.frombuffer(row.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+        marks = characters == ord(_MARK)
+        edges = vocabulary.edges(characters)
+        # Characters that are no pieces are written as bytes.
+        alone = ~marks
+        alone[edges[0][1]] = False
+        odd = np.flatnonzero(alone)
+        edges.insert(0, (odd - 1, odd, np.zeros(len(odd), np.int32), np.full(len(odd), vocabulary.byte_weight)))
+
+        # No piece crosses an open place: the ways behind it do not depend on those before it.
+        crossing = np.zeros(len(row) + 1, np.int64)
+        for start, end, _, _ in edges:
+            crossing[start + 1] += 1
+            crossing[end] -= 1
+        is_open = np.cumsum(crossing[:-1]) == 0
+        opened = np.maximum.accumulate(np.where(is_open, np.arange(len(row)), 0))
+        steps = np.arange(len(row)) - np.concatenate(([0], opened[:-1]))
+        steps[marks] = 0
+
+        # Nodes are numbered by their steps from an open place, as they are weighed in that order.
+        places = np.argsort(steps, kind="stable")[len(words) :]
+        node = np.full(len(row), -1)
+        node[places] = np.arange(len(places))
+        counts = np.zeros(len(places), np.int64)
+        for _, end, _, _ in edges:
+            counts[node[end]] += 1
+        ends = np.cumsum(counts)
+        free = ends - counts
+        starts, pieces, weights = np.empty(ends[-1], np.int64), np.empty(ends[-1], np.int32), np.empty(ends[-1])
+        for start, end, piece, weight in edges:
+            at = free[node[end]]
+            starts[at], pieces[at], weights[at] = start, piece, weight
+            free[node[end]] += 1
+        below = self._weigh(places, steps, is_open, ends, counts, starts, weights)
+
+        nodes, known = len(self.last), len(self.piece)
+        before = np.where(marks[starts], -1, node[starts] + nodes).astype(np.int32)
+        # All bytes of a character but the last have nodes of their own, behind the others.
+        byte_pieces, byte_before = array("i"), array("i")
+        for place in odd.tolist():
+            *first, last = (vocabulary.bytes[b] for b in row[place].replace(_WRITTEN_SPACE, SPACE).encode())
+            edge = ends[node[place]] - counts[node[place]]
+            for byte in first:
+                byte_pieces.append(byte)
+                byte_before.append(before[edge])
+                before[edge] = nodes + len(places) + len(byte_pieces) - 1
+            pieces[edge] = last
+        self.last.frombytes((known + ends - 1).astype(np.int32).tobytes())
+        self.last.extend(range(known + len(pieces), known + len(pieces) + len(byte_pieces)))
+        self.below.frombytes(below.tobytes() + bytes(4 * len(byte_pieces)))
+        self.piece.frombytes(pieces.tobytes() + byte_pieces.tobytes())
+        self.before.frombytes(before.tobytes() + byte_before.tobytes())
+        word_ends = np.append(np.flatnonzero(marks)[1:], len(row)) - 1
+        self.update(zip(words, (nodes + node[word_ends]).tolist()))
+
+    def _weigh(self, places, steps, is_open, ends, counts, starts, weights) -> np.ndarray:
+        """Forward filtering: weigh each node by the ways that lead to it, those with equally many
+        steps at once. Returns ``below`` of each edge."""
+        ways, weight = np.ones(len(steps)), np.empty(len(places))
+        reset = is_open[places]
+        firsts, at, edge = ends - counts, 0, 0
+        for size in np.bincount(steps[places])[1:].tolist():
+            to, upto = at + size, ends[at + size - 1]
+            weights[edge:upto] *= ways[starts[edge:upto]]
+            weight[at:to] = total = np.add.reduceat(weights[edge:upto], firsts[at:to] - edge)
+            ways[places[at:to]] = np.where(reset[at:to], 1.0, total)
+            if total.min() < 1e-200:  # only the ratios of those still in reach count
+                for place in places[at:to][total < 1e-200].tolist():
+                    ways[place - min(steps[place], self.vocabulary.longest - 1) : place + (not is_open[place])] *= 1e200
+            at, edge = to, upto
+        shares = weights / np.repeat(weight, counts)
+        lower = np.cumsum(shares) - shares
+        below = lower - np.repeat(lower[firsts], counts)
+        below[firsts] = 0
+        return below.astype(np.float32)
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -139,16 +198,17 @@ class Sampler:
         self.seed = seed.to_bytes(8, "little", signed=True)
 
     def __call__(self, texts: list[str], keys: list[str]) -> list[np.ndarray]:
-        if len(self.lattices) > REMEMBERED:
+        if len(self.lattices.piece) > REMEMBERED:
             self.lattices.forget()
-        split, last_node = self.lattices.vocabulary.word.findall, self.lattices.__getitem__
-        ends, counts = array("i"), []
+        split, words, counts = self.lattices.vocabulary.word.findall, [], []
         for text in texts:
             marked = SPACE + text.replace(SPACE, _WRITTEN_SPACE).replace(" ", SPACE) if text else ""
-            words = split(marked)
-            counts.append(len(words))
-            ends.extend(map(last_node, words))
-        node = np.array(ends, np.int32)
+            found = split(marked)
+            counts.append(len(found))
+            words += found
+        if new := list(set(words).difference(self.lattices)):
+            self.lattices.learn(new)
+        node = np.fromiter(map(self.lattices.__getitem__, words), np.int32, len(words))
         hashes = [int.from_bytes(blake2b(k.encode(), digest_size=8, key=self.seed).digest(), "little") for k in keys]
         place = np.arange(len(node)) - np.repeat(np.cumsum(counts) - counts, counts)
         draw = _mix(np.repeat(np.array(hashes, np.uint64), counts) + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
