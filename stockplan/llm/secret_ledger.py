@@ -3,7 +3,7 @@
 Contents are addressed by their SHA-256. A ledger on shared storage records which rule
 versions have scanned which content, and what they found. A run scans only the pairs of
 content and rule version that the ledger lacks, appends them, and joins the findings back to
-all paths that hold the content. Adding a rule, or raising a rule's version, therefore scans
+all paths that hold the content. Digests are compared first, so known contents are not moved. Adding a rule, or raising a rule's version, therefore scans
 old contents for that rule alone.
 """
 
@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from stockplan.llm.tables import sent_if_few, stored
+
 LEDGER = "blob binary, rules array<string>, findings array<struct<rule: string, start: long, end: long>>"
 _BATCH = 500
 
@@ -76,15 +78,17 @@ def scan_versions(
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     keyed = versions.select(F.col(id_col), F.unhex(F.sha2(text, 256)).alias("blob"), text.alias("content"))
-    blobs = keyed.groupBy("blob").agg(F.first("content").alias("content"))
     wanted = F.array(*[F.lit(r.key) for r in rules])
     known = _read_ledger(versions, ledger)
     if known is None:
-        pending = blobs.select("blob", "content", wanted.alias("rules"))
+        pending = _contents(keyed).withColumn("rules", wanted)
     else:
         seen = known.groupBy("blob").agg(F.flatten(F.collect_set("rules")).alias("seen"))
         todo = F.array_except(wanted, F.coalesce("seen", F.array().cast("array<string>")))
-        pending = blobs.join(seen, "blob", "left").select("blob", "content", todo.alias("rules")).where(F.size("rules") > 0)
+        lacking = keyed.select("blob").distinct().join(seen, "blob", "left").select("blob", todo.alias("rules"))
+        lacking = stored(lacking.where(F.size("rules") > 0), "unseen-contents")
+        unseen = keyed.join(sent_if_few(lacking.select("blob")), "blob", "left_semi")
+        pending = _contents(unseen).join(lacking, "blob")
     _scan(pending, rules).write.mode("append").parquet(ledger)
 
     order = {r.key: (i, r.kind) for i, r in enumerate(rules)}
@@ -109,6 +113,11 @@ def scan_versions(
     return keyed.select(id_col, "blob").join(found, "blob", "left").select(id_col, F.coalesce("secrets", none).alias("secrets"))
 
 
+def _contents(keyed: DataFrame) -> DataFrame:
+    """Each distinct content once."""
+    return keyed.groupBy("blob").agg(F.first("content").alias("content"))
+
+
 def _read_ledger(df: DataFrame, ledger: str) -> DataFrame | None:
     try:
         return df.sparkSession.read.schema(LEDGER).parquet(ledger)
