@@ -4,7 +4,8 @@ Karmarkar-Karp differencing: each group starts as a partition of its own, with i
 shard and nothing in the others. The two partitions with the largest spread between their
 fullest and emptiest shard are combined over and over, the fullest shards of one with the
 emptiest of the other, until one partition is left. Blocks of groups are differenced in
-parallel; each leaves one partition, and these few are differenced in turn.
+parallel; each leaves one partition, and these are differenced in turn, many to a task, until one
+is left.
 """
 
 from __future__ import annotations
@@ -51,11 +52,13 @@ def difference(sizes: Sequence[Sequence[int]], shards: int) -> list[list[int]]:
     return shard_of
 
 
-def balance_groups(groups: DataFrame, shards: int, key: str, size: str, block_rows: int = 20_000) -> DataFrame:
+def balance_groups(
+    groups: DataFrame, shards: int, key: str, size: str, block_rows: int = 20_000, fan_in: int = 1_000
+) -> DataFrame:
     """``key`` and ``shard`` (from 0) of each row of ``groups``, which has one row per group.
 
-    Groups are dealt by a hash of their key into blocks of about ``block_rows``. The driver
-    combines the blocks' partitions: ``shards`` numbers for each block, never a group. A group
+    Groups are dealt by a hash of their key into blocks of about ``block_rows``. The blocks'
+    partitions are then combined, ``fan_in`` of them in one task. A group
     larger than a shard's fair part makes its shard larger; the others stay near equal. An
     empty table gives an empty result.
     """
@@ -72,14 +75,27 @@ def balance_groups(groups: DataFrame, shards: int, key: str, size: str, block_ro
     )
     binned = dealt.groupBy("block").applyInPandas(bins, f"block long, key {of_key}, size long, bin int")
     binned = stored(binned, "shard-bins")
-    sums = binned.groupBy("block", "bin").agg(F.sum("size").alias("size")).orderBy("block", "bin").collect()
-    partial: dict[int, dict[int, int]] = {}
-    for row in sums:
-        partial.setdefault(row.block, {})[row.bin] = row.size
-    placed = difference([[own.get(b, 0) for b in range(shards)] for own in partial.values()], shards)
-    shard_rows = [(block, b, shard) for block, own in zip(partial, placed) for b, shard in enumerate(own)]
-    mapped = groups.sparkSession.createDataFrame(shard_rows, "block long, bin int, shard int")
-    return binned.join(F.broadcast(mapped), ["block", "bin"]).select(F.col("key").alias(key), "shard")
+    placed = binned.groupBy("block", "bin").agg(F.sum("size").alias("size"))
+    placed = placed.select("block", "bin", "size", F.col("block").alias("part"), F.col("bin").alias("shard"))
+    while blocks > 1:
+        placed = stored(_combined(placed, shards, fan_in), "shard-parts")
+        blocks = -(-blocks // fan_in)
+    return binned.join(placed.select("block", "bin", "shard"), ["block", "bin"]).select(F.col("key").alias(key), "shard")
+
+
+def _combined(placed: DataFrame, shards: int, fan_in: int) -> DataFrame:
+    """Difference the partitions ``part`` that stand next to each other into one."""
+
+    def combine(bins: pd.DataFrame) -> pd.DataFrame:
+        wide = bins.pivot(index="part", columns="shard", values="size").reindex(columns=range(shards)).fillna(0).astype("int64")
+        found = pd.DataFrame(difference(wide.to_numpy().tolist(), shards), index=wide.index)
+        return bins.assign(into=[found.at[part, shard] for part, shard in zip(bins["part"], bins["shard"])])
+
+    whole = F.floor(F.col("part") / fan_in).cast("long")
+    sums = placed.groupBy("part", "shard").agg(F.sum("size").alias("size")).withColumn("whole", whole)
+    into = sums.groupBy("whole").applyInPandas(combine, "part long, shard int, size long, whole long, into int")
+    joined = placed.join(into.select("part", "shard", "whole", "into"), ["part", "shard"])
+    return joined.select("block", "bin", "size", F.col("whole").alias("part"), F.col("into").alias("shard"))
 
 
 def number_slots(rows: DataFrame, shard: str, order: str, parts: int = 256) -> DataFrame:

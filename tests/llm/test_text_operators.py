@@ -112,7 +112,7 @@ def test_shards_are_near_equal_and_slots_have_no_gaps(spark):
     rows = [(i, f"g{i % 300}", rng.randint(1, 5000)) for i in range(900)]
     docs = spark.createDataFrame(rows, "doc_id long, g string, size long")
     groups = docs.groupBy("g").agg(F.sum("size").alias("size"))
-    placed = shard_balance.balance_groups(groups, 6, "g", "size", block_rows=50)
+    placed = shard_balance.balance_groups(groups, 6, "g", "size", block_rows=50, fan_in=2)
     out = shard_balance.number_slots(docs.join(placed, "g"), "shard", "doc_id", parts=4).collect()
     sizes, slots, shard_of = Counter(), defaultdict(list), defaultdict(set)
     for r in out:
