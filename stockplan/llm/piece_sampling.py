@@ -20,10 +20,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from stockplan.llm.tables import map_texts
+from stockplan.llm.tables import TEXTS_PER_CALL, map_texts
 
-# Edges of lattices that one task remembers, 12 bytes each, before it starts afresh.
-REMEMBERED = 6_000_000
+# Edges of lattices that one task remembers, some 30 bytes each with their words, before it starts afresh.
+REMEMBERED = 3_000_000
+# Words whose lattices are built at once; a bound on what that holds in memory.
+WORDS_AT_ONCE = 5_000
 SPACE = "▁"
 # Stands for a written U+2581, which would otherwise decode as a space. No text holds it.
 _WRITTEN_SPACE = "\ud800"
@@ -206,8 +208,9 @@ class Sampler:
             found = split(marked)
             counts.append(len(found))
             words += found
-        if new := list(set(words).difference(self.lattices)):
-            self.lattices.learn(new)
+        new = list(set(words).difference(self.lattices))
+        for at in range(0, len(new), WORDS_AT_ONCE):
+            self.lattices.learn(new[at : at + WORDS_AT_ONCE])
         node = np.fromiter(map(self.lattices.__getitem__, words), np.int32, len(words))
         hashes = [int.from_bytes(blake2b(k.encode(), digest_size=8, key=self.seed).digest(), "little") for k in keys]
         place = np.arange(len(node)) - np.repeat(np.cumsum(counts) - counts, counts)
@@ -268,16 +271,23 @@ def decoded(pieces: Column | str, model: str) -> Column:
 
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
-        parts = _piece_texts(model).take(rows.flatten())
-        sizes = pc.fill_null(pc.list_value_length(rows), 0).to_numpy(zero_copy_only=False)
-        ends = pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32())
-        joined = pc.binary_join(pa.ListArray.from_arrays(ends, parts), b"").cast("string")
-        # Encoding puts a space in front.
-        return pc.if_else(rows.is_valid(), pc.utf8_slice_codeunits(joined, 1), None)
+        texts = _piece_texts(model)
+        parts = [_joined(rows.slice(at, TEXTS_PER_CALL), texts) for at in range(0, len(rows), TEXTS_PER_CALL)]
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
 
     return decode(pieces)
 
 
+def _joined(rows: pa.Array, texts: pa.Array) -> pa.Array:
+    """The texts of some rows of pieces."""
+    parts = texts.take(rows.flatten())
+    sizes = pc.fill_null(pc.list_value_length(rows), 0).to_numpy(zero_copy_only=False)
+    ends = pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32())
+    joined = pc.binary_join(pa.ListArray.from_arrays(ends, parts), b"").cast("string")
+    # Encoding puts a space in front.
+    return pc.if_else(rows.is_valid(), pc.utf8_slice_codeunits(joined, 1), None)
+
+
 def decode_pieces(rows: DataFrame, model: str, id_col: str = "doc_id", pieces_col: str = "pieces") -> DataFrame:
     """Per row: its id and ``text``, exactly as it was encoded (null texts as '')."""
     return rows.select(id_col, decoded(pieces_col, model).alias("text"))
