@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockplan.llm.tables import delete_stored, map_texts, sent_if_few, stored
+from stockplan.llm.tables import delete_stored, map_texts, sent_if_few, sliced, stored
 
 # N-grams are counted in so many slots; the table goes to every task.
 SLOTS = 1 << 19
@@ -81,7 +81,7 @@ def _count_slots(docs: DataFrame, n: int, text_col: str) -> np.ndarray:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(SLOTS, np.int64)
-        for batch in batches:
+        for batch in sliced(batches):
             for text in batch.column(0).to_pylist():
                 np.add.at(counts, (shingles(text or "", n) % np.uint64(SLOTS)).astype(np.int64), 1)
         used = np.flatnonzero(counts)

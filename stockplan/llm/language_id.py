@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockplan.llm.tables import map_texts, stored
+from stockplan.llm.tables import map_texts, sliced, stored
 
 DIMENSIONS = 512
 # Space, a to z, and classes that share the other letters by code point.
@@ -90,7 +90,7 @@ def learn_profiles(docs: DataFrame, text_col: str = "text", lang_col: str = "lan
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bundler, sums = _Bundler(), {}
-        for batch in batches:
+        for batch in sliced(batches):
             counted: dict[str, list] = {}
             for text, lang in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 counted.setdefault(lang, []).append(bundler.runs(text))
