@@ -32,7 +32,8 @@ def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in a language of the corpus."""
-    found = language_id.identify_languages(whole_rows(docs), language_id.learn_profiles(docs), id_col="row")
+    profiles = language_id.learn_profiles(docs)
+    found = language_id.identify_languages(whole_rows(docs), profiles, id_col="row", text_col="row.text")
     known = (F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
     return found.where(known).select("row.*")
 

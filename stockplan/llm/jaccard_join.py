@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockplan.llm.tables import delete_stored, map_texts, sent_if_few, sliced, stored
+from stockplan.llm.tables import delete_stored, giving_back, map_texts, sent_if_few, sliced, stored
 
 # N-grams are counted in so many slots; the table goes to every task.
 SLOTS = 1 << 19
@@ -79,6 +79,7 @@ def _parity(own: np.ndarray) -> np.ndarray:
 def _count_slots(docs: DataFrame, n: int, text_col: str) -> np.ndarray:
     """How often the n-grams of each slot occur, over all texts."""
 
+    @giving_back
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(SLOTS, np.int64)
         for batch in sliced(batches):

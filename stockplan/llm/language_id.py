@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockplan.llm.tables import map_texts, sliced, stored
+from stockplan.llm.tables import giving_back, map_texts, sliced, stored
 
 DIMENSIONS = 512
 # Space, a to z, and classes that share the other letters by code point.
@@ -88,6 +88,7 @@ def learn_profiles(docs: DataFrame, text_col: str = "text", lang_col: str = "lan
     rare it is. Tasks send one vector for each language; an empty table gives no profile.
     """
 
+    @giving_back
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bundler, sums = _Bundler(), {}
         for batch in sliced(batches):

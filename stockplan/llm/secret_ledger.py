@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from stockplan.llm.tables import sent_if_few, stored
+from stockplan.llm.tables import giving_back, sent_if_few, stored
 
 LEDGER = "blob binary, rules array<string>, findings array<struct<rule: string, start: long, end: long>>"
 _BATCH = 500
@@ -131,6 +131,7 @@ def _scan(pending: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     schema = StructType.fromDDL(LEDGER)
     arrow = to_arrow_schema(schema)
 
+    @giving_back
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compiled = {r.key: (re.compile(r.pattern, re.ASCII), r) for r in rules}
         for whole in batches:

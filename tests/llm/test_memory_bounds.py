@@ -3,12 +3,38 @@
 from __future__ import annotations
 
 import os
+import subprocess
+import sys
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from stockplan.llm import language_id, piece_sampling
-from stockplan.llm.tables import TEXTS_PER_CALL, sliced
+from stockplan.llm.tables import TEXTS_PER_CALL, map_texts, sliced
+
+# Fills gaps between small objects that stay, as the work of a task does, and prints how many MB
+# the process holds during the work and after it.
+WORK = """
+import re
+from stockplan.llm.tables import giving_back
+
+def held():
+    return int(re.search(r"Anonymous: +([0-9]+)", open("/proc/self/smaps_rollup").read())[1]) // 1024
+
+stay = []
+
+@giving_back
+def run(batches):
+    blocks = []
+    for i in range(100_000):
+        blocks.append(bytearray(2000))
+        if i % 100 == 0:
+            stay.append(bytearray(2000))
+    yield held()
+
+print(*run(iter([])), held())
+"""
 
 
 def test_large_batches_are_cut():
@@ -44,3 +70,18 @@ def test_profiles_learn_from_many_texts(spark):
     once = language_id.learn_profiles(spark.createDataFrame(texts[:2], "text string, lang string"))
     many, one = ({r.lang: r.vector for r in p.bundles.collect()} for p in (profiles, once))
     assert many == {lang: [pytest.approx((TEXTS_PER_CALL + 1) * x) for x in vector] for lang, vector in one.items()}
+
+
+@pytest.mark.skipif(sys.platform != "linux", reason="reads /proc")
+def test_tasks_give_their_memory_back():
+    out = subprocess.run([sys.executable, "-c", WORK], capture_output=True, text=True, check=True, timeout=60)
+    during, after = map(int, out.stdout.split())
+    assert during - after > 150
+
+
+def test_texts_are_read_from_within_the_id(spark):
+    rows = [(1, "one", None), (2, None, "b"), (None, "three", "c")] * TEXTS_PER_CALL
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").coalesce(1)
+    docs = docs.select(F.struct("doc_id", "text", "lang").alias("row"), "text")
+    found = map_texts(docs, lambda: lambda texts: [[len(t) for t in texts]], "n long", "row", "row.text")
+    assert [(r.n, *r.row) for r in found.collect()] == [(len(t or ""), *own) for own in rows for t in own[1:2]]
