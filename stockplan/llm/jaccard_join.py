@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockplan.llm.tables import delete_stored, giving_back, map_texts, sent_if_few, sliced, stored
+from stockplan.llm.tables import delete_stored, few_rows_at_once, giving_back, map_texts, sent_if_few, sliced, stored
 
 # N-grams are counted in so many slots; the table goes to every task.
 SLOTS = 1 << 19
@@ -89,7 +89,8 @@ def _count_slots(docs: DataFrame, n: int, text_col: str) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["slot", "n"])
 
     parts = docs.select(F.col(text_col).cast("string")).mapInArrow(run, "slot long, n long")
-    total = parts.groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    with few_rows_at_once(docs.sparkSession):
+        total = parts.groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(SLOTS, np.int64)
     counts[total["slot"].to_numpy()] = total["n"].to_numpy()
     # What an ordinary slot holds says nothing about one n-gram in it.
@@ -137,7 +138,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     both = of_a.join(of_b, "b")
     shared = F.size(F.array_intersect("set_a", "set_b")).cast("long")
     both = both.select("a", "b", shared.alias("shared"), (F.size("set_a") + F.size("set_b")).cast("long").alias("sizes"))
-    return both.where(100 * F.col("shared") >= percent * (F.col("sizes") - F.col("shared"))).select("a", "b")
+    return stored(both.where(100 * F.col("shared") >= percent * (F.col("sizes") - F.col("shared"))).select("a", "b"), "alike")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -199,7 +200,7 @@ def link_texts(
 
     to_hub = entries.where("id <> hub").groupBy("id", "hub").agg(F.count("*").alias("n"))
     best = to_hub.groupBy("id").agg(F.max(F.struct("n", -F.col("hub"))).alias("best"))
-    star = stored(_verified(best.select(F.col("id").alias("a"), (-F.col("best.col2")).alias("b")), sets, percent), "star-links")
+    star = _verified(best.select(F.col("id").alias("a"), (-F.col("best.col2")).alias("b")), sets, percent)
     joined = connected_components(star)
 
     # Entries of n-grams that occur in several groups as they are joined so far.

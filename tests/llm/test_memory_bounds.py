@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockplan.llm import language_id, piece_sampling
-from stockplan.llm.tables import TEXTS_PER_CALL, map_texts, sliced
+from stockplan.llm.tables import ROWS_AT_ONCE, TEXTS_PER_CALL, map_texts, sliced, stored
 
 # Fills gaps between small objects that stay, as the work of a task does, and prints how many MB
 # the process holds during the work and after it.
@@ -85,3 +85,15 @@ def test_texts_are_read_from_within_the_id(spark):
     docs = docs.select(F.struct("doc_id", "text", "lang").alias("row"), "text")
     found = map_texts(docs, lambda: lambda texts: [[len(t) for t in texts]], "n long", "row", "row.text")
     assert [(r.n, *r.row) for r in found.collect()] == [(len(t or ""), *own) for own in rows for t in own[1:2]]
+
+
+def test_few_rows_are_sent_at_once(spark):
+    def count(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": [batch.num_rows]})
+
+    before = [spark.conf.get(key, None) for key in ROWS_AT_ONCE]
+    table = stored(spark.range(2 * TEXTS_PER_CALL + 1).coalesce(1), "rows")
+    sizes = stored(table.coalesce(1).mapInArrow(count, "n long"), "sizes")
+    assert sorted(r.n for r in sizes.collect()) == [1, TEXTS_PER_CALL, TEXTS_PER_CALL]
+    assert [spark.conf.get(key, None) for key in ROWS_AT_ONCE] == before
